@@ -11,7 +11,10 @@ then holds at most ``block_size`` rows.
 Row positions (0, 1, 2, ... in key order) use range partitioning instead: each
 range partition is sorted, counted, and offset by the counts of the partitions
 before it. The offsets table has one row per partition, a number the job
-chooses, so it is broadcast safely.
+chooses, so it is broadcast safely. The numbered partitions are checkpointed
+(written to the shared checkpoint folder) before they are counted: a second
+evaluation of the range shuffle over an input whose plan adapts at run time
+could draw other partition bounds, and counts taken from it would not match.
 """
 
 from __future__ import annotations
@@ -55,7 +58,8 @@ def with_positions(df: DataFrame, order: str, out: str = "pos", n_parts: int | N
     n_parts = n_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n_parts, F.col(order)).sortWithinPartitions(order)
               .withColumn("_pos_pid", F.spark_partition_id())
-              .withColumn("_pos_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pos_pid").cast("bigint"), 33)))
+              .withColumn("_pos_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pos_pid").cast("bigint"), 33))
+              .checkpoint(eager=True))
     counts = ranged.groupBy("_pos_pid").agg(F.count(F.lit(1)).alias("_pos_n"))
     every = Window.orderBy("_pos_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pos_pid", F.coalesce(F.sum("_pos_n").over(every), F.lit(0)).alias("_pos_off"))
