@@ -33,17 +33,20 @@ def strip_whitespace(c: Column | str) -> Column:
     return F.btrim(col_(c), F.lit(WHITESPACE))
 
 
+def decimal_from_stripped(s: Column) -> Column:
+    """DOUBLE from text already stripped of white space; NULL unless it fits
+    DECIMAL_PATTERN. Spark's cast reads nan, inf and infinity in any case; a
+    signed nan, which the cast refuses, is the only valid text it leaves
+    NULL."""
+    return F.when(s.rlike(DECIMAL_PATTERN), F.coalesce(s.try_cast("double"), F.lit(float("nan"))))
+
+
 def parse_decimal(c: Column | str) -> Column:
-    """Parse text to DOUBLE after stripping white space; NULL unless it fits
-    DECIMAL_PATTERN. nan and inf keep their float meaning."""
-    s = strip_whitespace(c)
-    low = F.lower(s)
-    special = (
-        F.when(low.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
-        .when(low.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")))
-        .when(low.rlike(r"^\+?inf(inity)?$"), F.lit(float("inf")))
-    )
-    return F.when(s.rlike(DECIMAL_PATTERN), F.coalesce(special, s.try_cast("double")))
+    """Parse text to DOUBLE after stripping white space (see
+    decimal_from_stripped). For a costly input expression, strip it in an
+    earlier projection and call decimal_from_stripped, so the input is
+    computed once."""
+    return decimal_from_stripped(strip_whitespace(c))
 
 
 def parse_integer(c: Column | str) -> Column:
@@ -58,12 +61,21 @@ def split_keep_empty(c: Column | str, sep: str) -> Column:
     return F.split(col_(c), _regex_escape(sep), -1)
 
 
+def count_char(c: Column | str, ch: str) -> Column:
+    """Occurrences of one character."""
+    col = col_(c)
+    return F.length(col) - F.length(F.replace(col, F.lit(ch), F.lit("")))
+
+
 def field_from_end(line: Column | str, k: int, sep: str = ",") -> Column:
     """The k-th field counted from the right; NULL when the line has fewer than
     k fields. Counting from the right keeps separators inside earlier fields
-    (such as commas in names) from shifting the field."""
-    parts = split_keep_empty(line, sep)
-    return F.when(F.size(parts) >= k, F.try_element_at(parts, F.lit(-k)))
+    (such as commas in names) from shifting the field. Plain substring
+    searches, no array or regular expression, so it stays cheap wherever the
+    optimizer repeats it."""
+    col = col_(line)
+    last_k = F.substring_index(col, sep, -k)
+    return F.when(count_char(col, sep) >= k - 1, F.substring_index(last_k, sep, 1))
 
 
 def _regex_escape(sep: str) -> str:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.strings import WHITESPACE, field_from_end, parse_decimal, split_keep_empty, strip_whitespace
+from quarry.functions.strings import WHITESPACE, decimal_from_stripped, field_from_end, strip_whitespace
 from quarry.operators.moments import cumulative_moments, merge_means, merge_moments, moment_aggs, partial_moments
 from quarry.operators.ranking import head_rows, tail_rows, top_k
 from quarry.operators.upsert import latest_per_key, merge_delivery
@@ -38,10 +38,9 @@ def price_lines(lines: DataFrame) -> DataFrame:
     """Add ``price`` (NULL when the line is rejected) and ``reason`` ('short',
     'header', 'unparsable'; NULL when accepted)."""
     stripped = strip_whitespace("line")
-    n_pieces = F.size(split_keep_empty(stripped, ","))
     piece = field_from_end(stripped, PRICE_FROM_END)
-    price = parse_decimal(piece)
-    reason = (F.when(n_pieces < PRICE_FROM_END, F.lit("short"))
+    price = decimal_from_stripped(strip_whitespace(piece))
+    reason = (F.when(piece.isNull(), F.lit("short"))
               .when(piece == "price", F.lit("header"))
               .when(price.isNull(), F.lit("unparsable")))
     return lines.withColumn("price", price).withColumn("reason", reason)
