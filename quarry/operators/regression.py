@@ -84,6 +84,18 @@ def training_rows(features: DataFrame, labels: DataFrame, key: str, feature_cols
     return stored.select(key, "pos", "features", "label")
 
 
+def align_by_position(features: DataFrame, labels: DataFrame, key: str = "row_id") -> DataFrame:
+    """Pair a numbered feature matrix with a numbered one-column label matrix
+    (both from quarry.sources.csv.scan_matrix) by row number; fails when
+    their lengths differ."""
+    lab = labels.select(key, F.element_at("features", 1).alias("label"))
+    n_f = features.count()
+    n_l = lab.count()
+    if n_f != n_l:
+        raise TrainingDataError(f"{n_f} feature rows but {n_l} labels")
+    return features.join(lab, key)
+
+
 def table_shape(features: DataFrame, labels: DataFrame, key: str) -> DataFrame:
     return features.agg(F.count(F.lit(1)).alias("n_rows")).select(
         "n_rows", F.lit(len([c for c in features.columns if c != key])).cast("int").alias("n_cols"),

@@ -51,12 +51,14 @@ def segmented_scan(df: DataFrame, part: str, order: str, value: Column | str, ou
     return joined.withColumn(out, total).drop("_scan_v", "_scan_blk", "_scan_off")
 
 
-def with_positions(df: DataFrame, order: str, out: str = "pos", n_parts: int | None = None) -> DataFrame:
+def with_positions(df: DataFrame, order: str | list[str], out: str = "pos", n_parts: int | None = None) -> DataFrame:
     """Add ``out``: the 0-based position of each row in ascending ``order``
-    (unique, never NULL), without sending all rows through one task."""
+    (one column or several; together unique and never NULL), without sending
+    all rows through one task."""
     spark = df.sparkSession
     n_parts = n_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n_parts, F.col(order)).sortWithinPartitions(order)
+    keys = [order] if isinstance(order, str) else list(order)
+    ranged = (df.repartitionByRange(n_parts, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
               .withColumn("_pos_pid", F.spark_partition_id())
               .withColumn("_pos_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pos_pid").cast("bigint"), 33))
               .checkpoint(eager=True))
@@ -66,3 +68,8 @@ def with_positions(df: DataFrame, order: str, out: str = "pos", n_parts: int | N
     return (ranged.join(F.broadcast(offsets), "_pos_pid")
             .withColumn(out, F.col("_pos_off") + F.col("_pos_local"))
             .drop("_pos_pid", "_pos_local", "_pos_off"))
+
+
+def row_range(df: DataFrame, pos: str, lo: int, hi: int) -> DataFrame:
+    """Rows whose position lies in [lo, hi], both ends included."""
+    return df.filter(F.col(pos).between(lo, hi))

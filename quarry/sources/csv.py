@@ -10,8 +10,11 @@ NULL (an empty unquoted field) stays apart from the empty string ("").
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.operators.scan import with_positions
+
 # Written for NULL: nothing. Read as NULL: an empty unquoted field. A quoted
 # empty field reads as the empty string. The reader needs some nullValue that
 # an empty quoted field does not equal; a lone NUL character serves.
@@ -71,3 +74,21 @@ def scan_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Physical lines of text files as ``value``, ignoring any quoting."""
     return spark.read.text(path)
+
+
+def scan_matrix(spark: SparkSession, path: str, n_cols: int, sep: str = ",", header: bool = False,
+                out_key: str = "row_id") -> DataFrame:
+    """An all-numeric CSV (no key column) as (row_id, features ARRAY<DOUBLE>),
+    row_id numbering the rows in file order from 0.
+
+    File order is (file path, split start, reading order within the split),
+    all taken at the scan, so the numbering needs no single-task pass; it is
+    assigned once here, and later steps must carry row_id rather than rely on
+    row order."""
+    schema = ", ".join(f"c{i} double" for i in range(n_cols))
+    raw = spark.read.options(sep=sep, header=header, mode="FAILFAST").schema(schema).csv(path)
+    ordered = raw.select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.array(*[F.col(f"c{i}") for i in range(n_cols)]).alias("features"))
+    return with_positions(ordered, ["_file", "_block", "_seq"], out=out_key).select(out_key, "features")

@@ -170,3 +170,28 @@ def test_train_test_split_is_disjoint_cover(spark, sf001):
     s = G.train_test_split(spark, sf001)
     counts = {r.split: r["count"] for r in s.groupBy("split").count().collect()}
     assert counts == {"train": 320, "test": 80}
+
+
+def test_keyless_matrices_pair_by_position(spark, scratch_dir):
+    from quarry.operators.regression import align_by_position
+    from quarry.sources.csv import scan_matrix
+
+    # Made-up numeric exports: x holds 3 columns, y one, matched by line order.
+    xs = [[float(i), float(2 * i), float(i % 7)] for i in range(1200)]
+    with open(f"{scratch_dir}/x.csv", "w") as fh:
+        fh.writelines(",".join(str(v) for v in row) + "\n" for row in xs)
+    with open(f"{scratch_dir}/y.csv", "w") as fh:
+        fh.writelines(f"{3 * row[0] + 1}\n" for row in xs)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        x = scan_matrix(spark, f"{scratch_dir}/x.csv", 3)
+        y = scan_matrix(spark, f"{scratch_dir}/y.csv", 1)
+        rows = align_by_position(x, y).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 1200
+    assert all(r.features[0] == r.row_id and r.label == 3 * r.row_id + 1 for r in rows)
+    with open(f"{scratch_dir}/short.csv", "w") as fh:
+        fh.writelines(f"{i}\n" for i in range(10))
+    with pytest.raises(TrainingDataError):
+        align_by_position(x, scan_matrix(spark, f"{scratch_dir}/short.csv", 1))
