@@ -25,13 +25,15 @@ from quarry.operators.ranking import head_rows, tail_rows, top_k
 from quarry.operators.upsert import latest_per_key, merge_delivery
 from quarry.session import source_tag, work_path
 from quarry.sources.listings import N_FIELDS, kept_records, parse_records, parse_unquoted, quarantined_records
-from quarry.sources.tables import read_table, sink_parquet
+from quarry.sources.tables import read_table, sink_parquet, spread
 
 PRICE_FROM_END = 7
 
 
 def listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "listing_lines")
+    """The raw lines; parsing them is CPU-bound, so a scan with too few
+    partitions is spread over all cores."""
+    return spread(read_table(spark, data_dir, "listing_lines"))
 
 
 def price_lines(lines: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from quarry.operators.tfidf import (
 )
 from quarry.session import source_tag, work_path
 from quarry.sources.csv import roundtrip_csv
-from quarry.sources.tables import read_table, sink_parquet
+from quarry.sources.tables import read_table, sink_parquet, spread
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,9 @@ VOCABULARY_SIZE = 100
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "reviews")
+    """The reviews; tokenizing is CPU-bound, so a scan with too few
+    partitions is spread over all cores."""
+    return spread(read_table(spark, data_dir, "reviews"))
 
 
 def review_documents(spark: SparkSession, data_dir: str, by_content: bool = False) -> DataFrame:

@@ -15,6 +15,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan yields fewer partitions than
+    the cluster has (a small table stored as one row group). Large inputs
+    split into many partitions on their own and pass through unchanged, so
+    no shuffle is added where parallelism already exists."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_parquet_stream(spark: SparkSession, path: str, schema: StructType | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table as a stream. A folder is watched for new files; a single

@@ -194,3 +194,26 @@ def test_snapshot_upsert_idempotent_and_order_free(spark, data_root, scratch_dir
     job = L.listing_snapshot_upsert(spark, data_dir)
     assert job.exceptAll(expected).count() == 0 and expected.exceptAll(job).count() == 0
     assert expected.groupBy("listing_id").count().filter("count > 1").count() == 0
+
+
+def test_long_records_and_open_quote_at_end(spark):
+    # Made-up lines: a record spanning three lines, then a file whose last
+    # record leaves a quote open to the end.
+    rows = [
+        (0, "c.csv", T0, HEADER),
+        (1, "c.csv", T0, '1,"three'),
+        (2, "c.csv", T0, "line"),
+        (3, "c.csv", T0, 'name",7,' + tail("99")),
+        (4, "c.csv", T0, "2,after,8," + tail("5")),
+        (5, "d.csv", T0, "3,ok,9," + tail("1")),
+        (6, "d.csv", T0, '4,"never closed,9,' + tail("1")),
+        (7, "d.csv", T0, "5,swallowed,9," + tail("1")),
+        (8, "d.csv", T0, "6,also,9," + tail("1")),
+    ]
+    got = {r.line_id: r for r in parse_records(lines_df(spark, rows), block_size=2).collect()}
+    assert set(got) == {0, 1, 4, 5, 6}
+    assert got[1].name == "three\nline\nname" and got[1].n_lines == 3 and got[1].price == 99.0
+    assert got[4].listing_id == 2
+    assert got[6].reason == "field_count" and got[6].n_lines == 3
+    expected = {e["line_id"]: e for e in ref.parsed(rows)}
+    assert {k: v.reason for k, v in got.items()} == {k: e["reason"] for k, e in expected.items()}
