@@ -70,18 +70,20 @@ def check_alignment(aligned: DataFrame, key: str) -> None:
 
 
 def training_rows(features: DataFrame, labels: DataFrame, key: str, feature_cols: Sequence[str],
-                  label_col: str, path: str) -> DataFrame:
-    """Features paired with labels by key, validated, with 0-based positions
-    in key order, stored at ``path`` (so the join runs once and later passes
-    read the stored table). Returns (key, pos, features, label)."""
-    for side in (features, labels):
-        if side.filter(F.col(key).isNull()).limit(1).count():
-            raise TrainingDataError(f"NULL {key}")
+                  label_col: str, path: str, positions: bool = True) -> DataFrame:
+    """Features paired with labels by key, validated, stored at ``path`` (so
+    the join runs once and later passes read the stored table). Returns (key,
+    pos, features, label) with 0-based positions in key order, or (key,
+    features, label) without ``positions``."""
+    both = features.select(F.col(key).isNull().alias("_null")).unionByName(
+        labels.select(F.col(key).isNull().alias("_null")))
+    if both.filter("_null").limit(1).count():
+        raise TrainingDataError(f"NULL {key}")
     aligned = align_rows(features, labels, key, feature_cols, label_col)
-    with_positions(aligned, key).write.mode("overwrite").parquet(path)
+    (with_positions(aligned, key) if positions else aligned).write.mode("overwrite").parquet(path)
     stored = features.sparkSession.read.parquet(path)
     check_alignment(stored, key)
-    return stored.select(key, "pos", "features", "label")
+    return stored.select(key, *(["pos"] if positions else []), "features", "label")
 
 
 def align_by_position(features: DataFrame, labels: DataFrame, key: str = "row_id") -> DataFrame:
@@ -258,14 +260,15 @@ def sgd_epoch_map(df: DataFrame, key: str, d: int, learning_rate: float,
 
 
 def fit_sgd(df: DataFrame, key: str, d: int, n_epochs: int = 100, learning_rate: float = 0.001,
-            fit_intercept: bool = False, n_shards: int | None = None) -> list[np.ndarray]:
+            fit_intercept: bool = False, n_shards: int | None = None, check_unique: bool = True) -> list[np.ndarray]:
     """Weights after each epoch of sequential SGD from all ones, visiting the
-    rows in ``key`` order (which must be unique). With ``fit_intercept`` a
-    constant first feature is added and the first weight is the bias."""
+    rows in ``key`` order (which must be unique; pass ``check_unique=False``
+    for rows already validated, e.g. by training_rows). With
+    ``fit_intercept`` a constant first feature is added and the first weight
+    is the bias."""
     rows = df.withColumn("features", add_intercept("features")) if fit_intercept else df
     dim = d + 1 if fit_intercept else d
-    dup = rows.groupBy(key).count().filter("count > 1").limit(1).count()
-    if dup:
+    if check_unique and rows.groupBy(key).count().filter("count > 1").limit(1).count():
         raise TrainingDataError(f"{key} repeats; the row order is not defined")
     a, c, n = sgd_epoch_map(rows, key, dim, learning_rate, n_shards)
     if n == 0:

@@ -222,9 +222,11 @@ SNAPSHOT_COLUMNS = ["listing_id", "line_id", "loaded_at", "host_id", "price", "r
 
 def listing_deliveries(spark: SparkSession, data_dir: str, n_deliveries: int = 2) -> list[DataFrame]:
     """The parsed records split into deliveries by source file (a file is
-    never split), as exports would arrive."""
+    never split), as exports would arrive. The records are parsed once and
+    stored, and every delivery reads the stored table."""
     records = listing_records(spark, data_dir).filter(
         F.col("reason").isNull() & F.col("listing_id").isNotNull()).select(*SNAPSHOT_COLUMNS, "source_file")
+    records = sink_parquet(records, work_path(spark, "listing_deliveries", source_tag(data_dir)))
     bucket = F.pmod(F.xxhash64("source_file"), F.lit(n_deliveries))
     return [records.filter(bucket == i).drop("source_file") for i in range(n_deliveries)]
 

@@ -47,10 +47,12 @@ def label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "label_rows")
 
 
-def training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(row_no, pos, features, label), validated and stored."""
+def training(spark: SparkSession, data_dir: str, positions: bool = False) -> DataFrame:
+    """(row_no, features, label), validated and stored; with ``positions``
+    also the 0-based position ``pos`` in row_no order."""
+    folder = "training_positions" if positions else "training"
     return training_rows(feature_rows(spark, data_dir), label_rows(spark, data_dir), KEY, FEATURES, "y",
-                         work_path(spark, "training", source_tag(data_dir)))
+                         work_path(spark, folder, source_tag(data_dir)), positions=positions)
 
 
 _TRAINING_SQL = """
@@ -81,7 +83,7 @@ SELECT (SELECT count(*) FROM feature_rows) AS n_rows, CAST(5 AS INTEGER) AS n_co
 
 def train_test_split(spark: SparkSession, data_dir: str, train_ratio: float = 0.8) -> DataFrame:
     """Ordered 80/20 split by position: the first floor(0.8 n) rows train."""
-    rows = training(spark, data_dir)
+    rows = training(spark, data_dir, positions=True)
     n = rows.count()
     return rows.select(KEY, split_column(F.col("pos"), n, train_ratio).alias("split"))
 
@@ -151,7 +153,7 @@ def holdout_job(spark: SparkSession, data_dir: str, head_fraction: float = 0.1,
     """Fit by batch descent on the train part of the leading rows and score
     train and test; the predictions are written one folder per split.
     Returns (metrics per split, stored predictions)."""
-    rows = training(spark, data_dir)
+    rows = training(spark, data_dir, positions=True)
     n = rows.count()
     split = rows.withColumn("split", split_column(F.col("pos"), n, train_ratio, head_fraction)).filter(
         F.col("split").isNotNull())
@@ -181,7 +183,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sgd(spark: SparkSession, data_dir: str, fit_intercept: bool = False):
     rows = training(spark, data_dir)
-    return rows, fit_sgd(rows, KEY, N_FEATURES, 100, 0.001, fit_intercept=fit_intercept)
+    return rows, fit_sgd(rows, KEY, N_FEATURES, 100, 0.001, fit_intercept=fit_intercept, check_unique=False)
 
 
 def fit_sgd_rows(spark: SparkSession, data_dir: str) -> DataFrame:
