@@ -72,6 +72,30 @@ FROM prices WHERE price IS NULL
 """
 
 
+def price_rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file: its lines, the lines whose price parsed, and the
+    rejected lines by reason; a broken export stands out by its share of
+    rejects."""
+    priced = price_lines(listing_lines(spark, data_dir))
+    reason = F.col("reason")
+    return priced.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(reason.isNull()).alias("n_parsed"),
+        F.count_if(reason == "short").alias("n_short"),
+        F.count_if(reason == "header").alias("n_header"),
+        F.count_if(reason == "unparsable").alias("n_unparsable"),
+    )
+
+
+PRICE_REJECTS_BY_FILE_SQL = f"""WITH {_PRICE_SQL}
+SELECT source_file, count(*) AS n_lines, count(price) AS n_parsed,
+       count(*) FILTER (WHERE price IS NULL AND len(parts) < 7) AS n_short,
+       count(*) FILTER (WHERE price IS NULL AND len(parts) >= 7 AND piece = 'price') AS n_header,
+       count(*) FILTER (WHERE price IS NULL AND len(parts) >= 7 AND piece <> 'price') AS n_unparsable
+FROM prices GROUP BY source_file
+"""
+
+
 def price_partials_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """One mergeable summary (n, mean, population variance) of the parsed
     prices per source file; a file with none has n = 0."""
@@ -149,6 +173,26 @@ def parse_listings_unquoted(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id", F.col("id").alias("listing_id"), "name", "host_id", "room_type", "price")
 
 
+def _int_sql(x: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({x}, {_WS_SQL}), '[+-]?[0-9]+') THEN TRY_CAST(trim({x}, {_WS_SQL}) AS BIGINT) END"
+
+
+def _dec_sql(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({x}, {_WS_SQL}), "
+            "'[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))') "
+            f"THEN coalesce(TRY_CAST(trim({x}, {_WS_SQL}) AS DOUBLE), 'nan'::DOUBLE) END")
+
+
+PARSE_LISTINGS_UNQUOTED_SQL = f"""
+WITH firsts AS (SELECT source_file, min(line_id) AS first_id FROM listing_lines GROUP BY source_file),
+p AS (SELECT l.line_id, string_split(l.line, ',') AS f FROM listing_lines l JOIN firsts USING (source_file)
+      WHERE l.line_id <> firsts.first_id)
+SELECT line_id, {_int_sql('f[1]')} AS listing_id, NULLIF(f[2], '') AS name, {_int_sql('f[3]')} AS host_id,
+       NULLIF(f[9], '') AS room_type, {_dec_sql('f[10]')} AS price
+FROM p
+"""
+
+
 def listing_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines, kept records, quarantined records and declared fields."""
     lines = listing_lines(spark, data_dir)

@@ -23,6 +23,8 @@ SQL_CASES = [
     ("listing_lines_per_file", L.listing_lines_per_file, L.LISTING_LINES_PER_FILE_SQL),
     ("listing_head_lines", L.listing_head_lines, L.LISTING_HEAD_LINES_SQL),
     ("listing_tail_lines", L.listing_tail_lines, L.LISTING_TAIL_LINES_SQL),
+    ("parse_listings_unquoted", L.parse_listings_unquoted, L.PARSE_LISTINGS_UNQUOTED_SQL),
+    ("price_rejects_by_file", L.price_rejects_by_file, L.PRICE_REJECTS_BY_FILE_SQL),
 ]
 
 
