@@ -9,13 +9,17 @@ sharing a token sequence, identified by its least id; copies then count once
 in ``n_docs``. Token sequences are compared through their cleaned text, which
 joins the tokens with single spaces and so identifies the sequence exactly.
 
-Plan shape: documents are tokenized where they are read. Document frequency
+Plan shape: documents are tokenized where they are read. Arrays are exploded
+with the ``_outer`` generators followed by a NULL filter on the generated
+column: for a plain explode Spark infers a ``size(array) > 0`` filter and
+pushes it, with the whole tokenizing expression, below any repartition that
+spreads the rows, so the text would be tokenized twice, once unspread. Document frequency
 explodes each document's *distinct* tokens and counts them with a map-side
 partial aggregate, so a token found in every document costs one row per
-partition before the shuffle. The vocabulary is a top-k (at most k rows) and
-is broadcast; term counts are taken only for vocabulary tokens, so the
-shuffle carries at most k rows per document. The document length is the size
-of the token array, known before exploding, so no window is needed.
+partition before the shuffle. The vocabulary is a top-k (at most k rows),
+handed to every task as one map value; vocabulary counts are taken inside each
+document's row, so scoring needs no shuffle at all. The document length is the
+size of the token array, known before exploding, so no window is needed.
 """
 
 from __future__ import annotations
@@ -42,19 +46,21 @@ def documents(df: DataFrame, text: str, id_col: str, by_content: bool = False) -
 
 def token_rows(docs: DataFrame) -> DataFrame:
     """(doc_id, pos, token): one row per token occurrence, 0-based position."""
-    return docs.select("doc_id", F.posexplode("tokens").alias("pos", "token"))
+    return docs.select("doc_id", F.posexplode_outer("tokens").alias("pos", "token")).filter(F.col("pos").isNotNull())
 
 
 def term_frequency(docs: DataFrame) -> DataFrame:
     """(doc_id, token, cnt, doc_len, tf) for every distinct token of each document."""
-    counts = (docs.select("doc_id", "doc_len", F.explode("tokens").alias("token"))
+    counts = (docs.select("doc_id", "doc_len", F.posexplode_outer("tokens").alias("_p", "token"))
+              .filter(F.col("_p").isNotNull())
               .groupBy("doc_id", "token", "doc_len").agg(F.count(F.lit(1)).alias("cnt")))
     return counts.select("doc_id", "token", "cnt", "doc_len", (F.col("cnt") / F.col("doc_len")).alias("tf"))
 
 
 def document_frequency(docs: DataFrame) -> DataFrame:
     """(token, doc_freq): documents holding each token."""
-    return (docs.select(F.explode(F.array_distinct("tokens")).alias("token"))
+    return (docs.select(F.posexplode_outer(F.array_distinct("tokens")).alias("_p", "token"))
+            .filter(F.col("_p").isNotNull())
             .groupBy("token").agg(F.count(F.lit(1)).alias("doc_freq")))
 
 
@@ -75,15 +81,61 @@ def top_vocabulary(idf: DataFrame, k: int = 100) -> DataFrame:
     return idf.orderBy(F.col("doc_freq").desc(), F.col("token").asc()).limit(k)
 
 
+def vocabulary_map(docs: DataFrame, k: int = 100) -> Column:
+    """The k-token vocabulary as a map token -> idf, a scalar subquery of at
+    most k entries."""
+    vocab = top_vocabulary(inverse_document_frequency(docs), k)
+    return vocab.agg(F.map_from_entries(F.collect_list(F.struct("token", "idf")))).scalar()
+
+
+def vocabulary_counts(docs: DataFrame, k: int = 100) -> DataFrame:
+    """(doc_id, doc_len, _vocab, counts): ``counts`` holds one struct (token,
+    cnt) per vocabulary token of the document and ``_vocab`` is the
+    vocabulary map token -> idf.
+
+    A document is one row, so its vocabulary counts are taken inside the row:
+    its tokens are filtered against the vocabulary map and each distinct one
+    is counted with array functions, so scoring needs no shuffle."""
+    rows = docs.withColumn("_vocab", vocabulary_map(docs, k)).select(
+        "doc_id", "doc_len", "_vocab",
+        F.filter("tokens", lambda t: F.map_contains_key(F.col("_vocab"), t)).alias("_in"))
+    counts = F.transform(
+        F.array_distinct("_in"),
+        lambda u: F.struct(u.alias("token"), F.size(F.filter("_in", lambda v: v == u)).alias("cnt")))
+    return rows.select("doc_id", "doc_len", "_vocab", counts.alias("counts"))
+
+
+def _scored(counted: DataFrame, entry: str) -> DataFrame:
+    tf = F.col(f"{entry}.cnt") / F.col("doc_len")
+    idf = F.element_at(F.col("_vocab"), F.col(f"{entry}.token"))
+    return counted.select("doc_id", F.col(f"{entry}.token").alias("token"), tf.alias("tf"), idf.alias("idf"),
+                          (tf * idf).alias("tf_idf"), *[c for c in counted.columns if c == "rank"])
+
+
 def tf_idf(docs: DataFrame, k: int = 100) -> DataFrame:
     """(doc_id, token, tf, idf, tf_idf) for the k-token vocabulary; pairs of a
     document and a vocabulary token it lacks have no row."""
-    vocab = top_vocabulary(inverse_document_frequency(docs), k).select("token", "idf")
-    counts = (docs.select("doc_id", "doc_len", F.explode("tokens").alias("token"))
-              .join(F.broadcast(vocab), "token")
-              .groupBy("doc_id", "token", "doc_len", "idf").agg(F.count(F.lit(1)).alias("cnt")))
-    tf = F.col("cnt") / F.col("doc_len")
-    return counts.select("doc_id", "token", tf.alias("tf"), "idf", (tf * F.col("idf")).alias("tf_idf"))
+    counted = (vocabulary_counts(docs, k).select("doc_id", "doc_len", "_vocab", F.explode_outer("counts").alias("_c"))
+               .filter(F.col("_c").isNotNull()))
+    return _scored(counted, "_c")
+
+
+def top_terms_per_doc(docs: DataFrame, n: int, k: int = 100) -> DataFrame:
+    """(doc_id, rank, token, tf_idf): each document's n vocabulary tokens of
+    highest tf_idf (ties by token), ranked from 1 inside the document's own
+    row, so no shuffle or window is needed."""
+    def score(e: Column) -> Column:
+        return e["cnt"] / F.col("doc_len") * F.element_at(F.col("_vocab"), e["token"])
+
+    def before(a: Column, b: Column) -> Column:
+        return (F.when(score(a) > score(b), -1).when(score(a) < score(b), 1)
+                .when(a["token"] < b["token"], -1).when(a["token"] > b["token"], 1).otherwise(0))
+
+    counted = vocabulary_counts(docs, k)
+    best = counted.select("doc_id", "doc_len", "_vocab",
+                          F.posexplode_outer(F.slice(F.array_sort("counts", before), 1, n)).alias("_pos", "_c"))
+    ranked = best.filter(F.col("_pos").isNotNull()).withColumn("rank", (F.col("_pos") + 1).cast("int"))
+    return _scored(ranked, "_c").select("doc_id", "rank", "token", "tf_idf")
 
 
 def tf_idf_full(docs: DataFrame, salt: int = DEFAULT_SALT) -> DataFrame:

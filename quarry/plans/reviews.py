@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import content_id, tokenize
 from quarry.operators.moments import moments_by_chunk
-from quarry.operators.ranking import top_k, top_k_per_group
+from quarry.operators.ranking import top_k
 from quarry.operators.tfidf import (
     content_groups, document_frequency, documents, inverse_document_frequency, term_frequency,
-    tf_idf, tf_idf_full, token_rows, top_vocabulary,
+    tf_idf, tf_idf_full, token_rows, top_terms_per_doc, top_vocabulary,
 )
 from quarry.session import source_tag, work_path
 from quarry.sources.csv import roundtrip_csv
@@ -179,7 +179,8 @@ def approx_distinct_review_tokens(spark: SparkSession, data_dir: str, lg_k: int
     mergeable HyperLogLog sketch; the overall estimate merges the rating
     sketches instead of rescanning tokens."""
     df = reviews(spark, data_dir).filter(F.col("review").isNotNull())
-    per_rating = (df.select("rating", F.explode(tokenize("review")).alias("token"))
+    per_rating = (df.select("rating", F.posexplode_outer(tokenize("review")).alias("_p", "token"))
+                  .filter(F.col("_p").isNotNull())
                   .groupBy("rating").agg(F.hll_sketch_agg("token", lg_k).alias("sketch")))
     overall = per_rating.agg(F.hll_union_agg("sketch", True).alias("sketch")).select(
         F.lit("all").alias("scope"), F.lit(None).cast("int").alias("rating"), "sketch")
@@ -272,9 +273,7 @@ TFIDF_FULL_VOCABULARY_SQL = f"WITH {_DOCS_SQL}, {_tfidf_sql('toks', limit='')} S
 
 def review_top_terms_per_doc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's three vocabulary tokens of highest TF-IDF."""
-    scores = tf_idf(review_documents(spark, data_dir), VOCABULARY_SIZE)
-    ranked = top_k_per_group(scores, ["doc_id"], [F.col("tf_idf").desc(), F.col("token").asc()], 3)
-    return ranked.select("doc_id", F.col("rank").cast("int"), "token", "tf_idf")
+    return top_terms_per_doc(review_documents(spark, data_dir), 3, VOCABULARY_SIZE)
 
 
 REVIEW_TOP_TERMS_PER_DOC_SQL = f"""WITH {_DOCS_SQL}, {_tfidf_sql('toks')}

@@ -33,13 +33,14 @@ def test_top_k_does_not_sort_everything(spark, sf001):
 
 
 def test_group_rankings_limit_before_shuffle(spark, sf001):
-    for job in [A.top_artists_per_country, A.top_artists_per_top_tag, R.review_top_terms_per_doc]:
+    for job in [A.top_artists_per_country, A.top_artists_per_top_tag]:
         assert "WindowGroupLimit" in physical(job(spark, sf001)), job.__name__
 
 
-def test_vocabulary_is_broadcast(spark, sf001):
-    plan = physical(R.review_tfidf_by_id(spark, sf001))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+def test_vocabulary_scoring_needs_no_join(spark, sf001):
+    for job in [R.review_tfidf_by_id, R.review_top_terms_per_doc]:
+        plan = physical(job(spark, sf001))
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan and "Window" not in plan
 
 
 def test_country_filter_reaches_scan(spark, sf001):
