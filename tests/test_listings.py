@@ -3,10 +3,9 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.operators.moments import merge_moments
-from quarry.operators.upsert import latest_per_key, merge_delivery
+from quarry.operators.upsert import merge_delivery
 from quarry.plans import listings as L
 from quarry.sources.listings import parse_records
 

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.operators.regression import (
     DivergenceError, TrainingDataError, compose_in_order, descend, fit_gd, fit_sgd, generate_regression,
