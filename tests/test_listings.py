@@ -9,7 +9,7 @@ from quarry.operators.upsert import merge_delivery
 from quarry.plans import listings as L
 from quarry.sources.listings import parse_records
 
-import listing_reference as ref
+import listing_python as ref
 from conftest import assert_same_rows, duck
 
 SQL_CASES = [
@@ -79,7 +79,7 @@ def test_records_small_case(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_records_match_reference_parser(spark, data_root, folder):
+def test_records_match_python_parser(spark, data_root, folder):
     lines = L.listing_lines(spark, f"{data_root}/{folder}")
     expected = ref.parsed([tuple(r) for r in lines.collect()])
     got = {r.line_id: r.asDict() for r in parse_records(lines, block_size=97).collect()}
@@ -101,7 +101,7 @@ def test_block_size_does_not_change_records(spark, sf01):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_record_jobs_match_reference(spark, data_root):
+def test_record_jobs_match_python_parser(spark, data_root):
     data_dir = f"{data_root}/odd"
     expected = ref.parsed([tuple(r) for r in L.listing_lines(spark, data_dir).collect()])
     kept = [e for e in expected if e["reason"] is None]
@@ -174,7 +174,7 @@ def test_merge_moments_three_unequal_chunks(spark):
 
 
 def test_price_lines_small_case(spark):
-    # Made-up lines: the FIXTURES-style listing rows with price 7th from the end.
+    # Made-up lines with the price seventh from the end, a quoted comma, a header and bad values.
     rows = [(i, "f", T0, line) for i, line in enumerate([
         "id,name,price,a,b,c,d,e,f", "1,plain,100,0,0,0,0,0,0", '2,"comma, inside",200,0,0,0,0,0,0',
         "4,missing,,0,0,0,0,0,0", "5,bad,n/a,0,0,0,0,0,0", "6,free,0,0,0,0,0,0,0", "short,line"])]
