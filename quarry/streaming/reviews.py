@@ -7,10 +7,10 @@ frequencies and (under the NULL key) the number of documents.
 TF-IDF: every micro-batch stores its term counts and its document-frequency
 partials in its own ``batch_id=N`` partitions, then rewrites the vocabulary
 table (the 100 tokens of highest document frequency with their idf over all
-reviews so far). Scores are the stored term counts joined with that small,
-broadcast table, so scores of earlier reviews are restated whenever n_docs,
-a document frequency or the vocabulary changes, without rewriting the term
-counts of earlier batches.
+reviews so far) and the scores table: the stored term counts joined with that
+small, broadcast table. Scores of earlier reviews are thus restated whenever
+n_docs, a document frequency or the vocabulary changes, without rewriting the
+term counts of earlier batches.
 """
 
 from __future__ import annotations
@@ -49,7 +49,14 @@ def _vocabulary(spark: SparkSession, root: str, k: int) -> DataFrame:
     return top.select("token", F.ln(n_docs / F.col("doc_freq")).alias("idf"))
 
 
-def _tfidf_batch(spark: SparkSession, root: str, k: int):
+def _scores(spark: SparkSession, root: str, vocab: DataFrame) -> DataFrame:
+    tf = spark.read.parquet(f"{root}/tf").drop("batch_id")
+    scored = tf.join(F.broadcast(vocab), "token")
+    tf_col = F.col("cnt") / F.col("doc_len")
+    return scored.select("doc_id", "token", tf_col.alias("tf"), "idf", (tf_col * F.col("idf")).alias("tf_idf"))
+
+
+def _tfidf_batch(spark: SparkSession, root: str, k: int, rewrite_scores: bool):
     def process(batch: DataFrame, batch_id: int) -> None:
         docs = documents(batch, "review", "review_id")
         term_frequency(docs).select("doc_id", "token", "cnt", "doc_len").write.mode("overwrite").parquet(
@@ -58,22 +65,29 @@ def _tfidf_batch(spark: SparkSession, root: str, k: int):
         docs.agg(F.count(F.lit(1)).alias("n_docs")).write.mode("overwrite").parquet(
             f"{root}/docs/batch_id={batch_id}")
         _vocabulary(spark, root, k).coalesce(1).write.mode("overwrite").parquet(f"{root}/vocabulary")
+        if rewrite_scores:
+            vocab = spark.read.parquet(f"{root}/vocabulary")
+            _scores(spark, root, vocab).write.mode("overwrite").parquet(f"{root}/scores")
     return process
 
 
 def review_tfidf_job(spark: SparkSession, source: str, k: int = VOCABULARY_SIZE,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, rewrite_scores: bool = True) -> DataFrame:
     """(doc_id, token, tf, idf, tf_idf) for the current k-token vocabulary
-    over the reviews arrived at ``source``, each review a document."""
+    over the reviews arrived at ``source``, each review a document.
+
+    After every batch the scores table is rewritten, restating earlier scores
+    for the new n_docs, document frequencies and vocabulary. That costs a pass
+    over all stored term counts per batch; with ``rewrite_scores=False`` only
+    the k-row vocabulary table is rewritten and the scores are derived from
+    the stored term counts when read."""
     checkpoint, output = stream_paths(spark, "review_tfidf", source)
     rows = read_parquet_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    writer = rows.writeStream.foreachBatch(_tfidf_batch(spark, output, k))
+    writer = rows.writeStream.foreachBatch(_tfidf_batch(spark, output, k, rewrite_scores))
     run_until_caught_up(writer, checkpoint)
-    vocab = spark.read.parquet(f"{output}/vocabulary")
-    tf = spark.read.parquet(f"{output}/tf").drop("batch_id")
-    scored = tf.join(F.broadcast(vocab), "token")
-    tf_col = F.col("cnt") / F.col("doc_len")
-    return scored.select("doc_id", "token", tf_col.alias("tf"), "idf", (tf_col * F.col("idf")).alias("tf_idf"))
+    if rewrite_scores:
+        return spark.read.parquet(f"{output}/scores")
+    return _scores(spark, output, spark.read.parquet(f"{output}/vocabulary"))
 
 
 def review_idf_stream(spark: SparkSession, data_dir: str) -> DataFrame:
