@@ -24,7 +24,9 @@ from quarry.operators.moments import cumulative_moments, merge_means, merge_mome
 from quarry.operators.ranking import head_rows, tail_rows, top_k
 from quarry.operators.upsert import latest_per_key, merge_delivery
 from quarry.session import source_tag, work_path
-from quarry.sources.listings import N_FIELDS, kept_records, parse_records, parse_unquoted, quarantined_records
+from quarry.sources.listings import (
+    N_FIELDS, kept_records, parse_declared, parse_records, parse_unquoted, quarantined_records,
+)
 from quarry.sources.tables import read_table, sink_parquet, spread
 
 PRICE_FROM_END = 7
@@ -158,12 +160,16 @@ def listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed listing records rebuilt from the lines with quotes honoured. The
-    parse is stored once; kept records and the quarantine (line_id, reason)
-    are written as tables beside it, and the kept records are returned."""
+    parse is stored once with all 16 declared fields; the kept records and
+    the quarantine (line_id, reason) are written as tables beside it, and the
+    kept records are returned with their main fields."""
     root = work_path(spark, "listings", source_tag(data_dir))
-    parsed = sink_parquet(listing_records(spark, data_dir), f"{root}/parsed")
+    parsed = sink_parquet(parse_declared(listing_lines(spark, data_dir)), f"{root}/parsed")
     sink_parquet(quarantined_records(parsed), f"{root}/quarantine")
-    return sink_parquet(kept_records(parsed), f"{root}/records")
+    kept = parsed.filter(F.col("reason").isNull()).drop("reason", "loaded_at", "n_lines")
+    records = sink_parquet(kept, f"{root}/records")
+    return records.select("line_id", "source_file", F.col("id").alias("listing_id"), "name", "host_id", "price",
+                          "room_type", "neighbourhood_group")
 
 
 def parse_listings_unquoted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,6 @@ as views (DuckDB dialect); the tests compare the two.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +25,6 @@ from quarry.session import source_tag, work_path
 from quarry.sources.csv import roundtrip_csv
 from quarry.sources.tables import read_table, sink_parquet, spread
 
-log = logging.getLogger(__name__)
-
 VOCABULARY_SIZE = 100
 
 
@@ -225,13 +221,12 @@ def review_tfidf(spark: SparkSession, data_dir: str, n_files: int = 3, show_top:
     """TF-IDF of the 100 most widespread tokens with repeated token sequences
     merged into one document (id: least review id), written as a Parquet
     folder of ``n_files`` files (overwritten) and returned read back. The
-    ``show_top`` highest scores are logged."""
+    ``show_top`` highest scores of the stored folder are shown."""
     scores = tf_idf(review_documents(spark, data_dir, by_content=True), VOCABULARY_SIZE)
     path = work_path(spark, "tfidf", source_tag(data_dir))
     stored = sink_parquet(scores, path, n_files=n_files)
     if show_top:
-        for row in _top_scores(stored, show_top).collect():
-            log.info("tf_idf %s", row)
+        _top_scores(stored, show_top).show(show_top, truncate=False)
     return stored
 
 
