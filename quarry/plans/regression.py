@@ -12,8 +12,6 @@ as views (DuckDB dialect); the tests compare the two.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +22,6 @@ from quarry.operators.regression import (
 from quarry.session import source_tag, work_path
 from quarry.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 FEATURES = ["x1", "x2", "x3", "x4", "x5"]
 KEY = "row_no"
 N_FEATURES = len(FEATURES)
