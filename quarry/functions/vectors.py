@@ -15,10 +15,22 @@ def lit_vector(values: Sequence[float]) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
 
 
+# Up to this many literal weights, a dot product is written out as plain
+# arithmetic, which Spark compiles; longer ones, and weights held in a column,
+# use array functions.
+EXPANDED_DOT_MAX = 16
+
+
 def vector_dot(x: Column | str, w: Column | Sequence[float]) -> Column:
-    """x . w; NULL if any element is NULL."""
+    """x . w; NULL if any element is NULL or the lengths differ."""
+    xc = col_(x)
+    if not isinstance(w, Column) and len(w) <= EXPANDED_DOT_MAX:
+        total = F.lit(0.0)
+        for i, v in enumerate(w):
+            total = total + F.try_element_at(xc, F.lit(i + 1)) * F.lit(float(v))
+        return F.when(F.size(xc) == len(w), total)
     wc = w if isinstance(w, Column) else lit_vector(w)
-    products = F.zip_with(col_(x), wc, lambda a, b: a * b)
+    products = F.zip_with(xc, wc, lambda a, b: a * b)
     return F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v)
 
 
