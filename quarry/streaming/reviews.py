@@ -85,9 +85,20 @@ def review_tfidf_job(spark: SparkSession, source: str, k: int = VOCABULARY_SIZE,
     rows = read_parquet_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     writer = rows.writeStream.foreachBatch(_tfidf_batch(spark, output, k, rewrite_scores))
     run_until_caught_up(writer, checkpoint)
-    if rewrite_scores:
-        return spark.read.parquet(f"{output}/scores")
-    return _scores(spark, output, spark.read.parquet(f"{output}/vocabulary"))
+    vocab = spark.read.parquet(f"{output}/vocabulary")
+    if not rewrite_scores:
+        return _scores(spark, output, vocab)
+    if not _exists(spark, f"{output}/scores/_SUCCESS"):
+        # Resumed with nothing new after a stop between the vocabulary and the
+        # scores rewrite: restate the scores from the stored state.
+        _scores(spark, output, vocab).write.mode("overwrite").parquet(f"{output}/scores")
+    return spark.read.parquet(f"{output}/scores")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def review_idf_stream(spark: SparkSession, data_dir: str) -> DataFrame:
