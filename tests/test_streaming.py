@@ -83,3 +83,15 @@ def test_review_tfidf_stream_restates_scores(spark, data_root, scratch_dir):
     arrive(n)
     got = review_tfidf_job(spark, src, max_files_per_trigger=1)
     assert_same_rows(got.collect(), R.review_tfidf_by_id(spark, data_dir).collect())
+
+
+def test_review_tfidf_stream_restates_scores_on_empty_resume(spark, data_root, scratch_dir):
+    data_dir = f"{data_root}/sf0.001"
+    src = f"{scratch_dir}/reviews"
+    arrive, n = deliver(R.reviews(spark, data_dir), src, 2, "review_id")
+    arrive(n)
+    derived = review_tfidf_job(spark, src, rewrite_scores=False)
+    stored = review_tfidf_job(spark, src)
+    expected = R.review_tfidf_by_id(spark, data_dir).collect()
+    assert_same_rows(derived.collect(), expected)
+    assert_same_rows(stored.collect(), expected)
