@@ -53,9 +53,16 @@ def sink_parquet(df: DataFrame, path: str, n_files: int | None = None, partition
     return df.sparkSession.read.parquet(path)
 
 
+def catalog_name(spark: SparkSession, name: str) -> str:
+    """``name`` qualified with the current database, so it always means a
+    catalog table and never a temporary view of the same name."""
+    return name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+
+
 def create_table_as(df: DataFrame, name: str) -> DataFrame:
     """Store a result as a catalog table, replacing an earlier one, and return
     the table (CREATE TABLE ... USING parquet AS SELECT)."""
+    name = catalog_name(df.sparkSession, name)
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
     return df.sparkSession.table(name)
 
@@ -63,6 +70,7 @@ def create_table_as(df: DataFrame, name: str) -> DataFrame:
 def load_table(spark: SparkSession, df: DataFrame, name: str, schema: StructType) -> DataFrame:
     """Drop a catalog table if present, recreate it with a declared schema and
     fill it with the rows of ``df``. Repeating it leaves the same rows."""
+    name = catalog_name(spark, name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet")

@@ -85,3 +85,11 @@ def test_approx_distinct_within_bounds(spark, data_root):
     assert got.keys() == exact.keys()
     for k, n in exact.items():
         assert abs(got[k] - n) <= max(2 if n < 40 else 0, 0.05 * n)
+
+
+def test_load_table_leaves_temp_views_alone(spark, sf001):
+    A.artists(spark, sf001).limit(3).createOrReplaceTempView("artists_view_test")
+    loaded = A.load_artists_table(spark, sf001, name="artists_view_test")
+    assert loaded.count() == A.artists(spark, sf001).count()
+    assert spark.table("artists_view_test").count() == 3
+    spark.catalog.dropTempView("artists_view_test")
