@@ -151,10 +151,12 @@ def top_artists_of_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     any of the ten most frequent tags: one list overall. The top-tag list and
     the candidates are stored as tables, the answer exported as CSV."""
     df = artists(spark, data_dir)
-    tag_table = create_table_as(top_tags(df, "tags_lastfm", 10).select("tag"), "top_lastfm_tags")
+    tables = work_path(spark, "tables", source_tag(data_dir))
+    tag_table = create_table_as(top_tags(df, "tags_lastfm", 10).select("tag"), "top_lastfm_tags",
+                                f"{tables}/top_lastfm_tags")
     candidates = create_table_as(
         rows_with_any_tag(df, "tags_lastfm", tag_table).select("artist_lastfm", "listeners_lastfm"),
-        "top_tag_artists")
+        "top_tag_artists", f"{tables}/top_tag_artists")
     pairs = candidates.select("artist_lastfm", F.col("listeners_lastfm").cast("bigint")).distinct()
     best = top_k(pairs, [F.col("listeners_lastfm").desc_nulls_last(), F.col("artist_lastfm").asc_nulls_first()], 10)
     return _export(best, data_dir, "top_artists_of_top_tags")
@@ -307,4 +309,5 @@ def artists_csv_export(spark: SparkSession, data_dir: str, n_files: int | None =
 def load_artists_table(spark: SparkSession, data_dir: str, name: str = "artists") -> DataFrame:
     """(Re)create the catalog table ``name`` with the declared schema and fill
     it with every catalogue row; repeating it leaves the same rows."""
-    return load_table(spark, artists(spark, data_dir), name, ARTISTS_SCHEMA)
+    path = work_path(spark, "tables", source_tag(data_dir), name)
+    return load_table(spark, artists(spark, data_dir), name, ARTISTS_SCHEMA, path)

@@ -59,20 +59,31 @@ def catalog_name(spark: SparkSession, name: str) -> str:
     return name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
 
 
-def create_table_as(df: DataFrame, name: str) -> DataFrame:
-    """Store a result as a catalog table, replacing an earlier one, and return
-    the table (CREATE TABLE ... USING parquet AS SELECT)."""
-    name = catalog_name(df.sparkSession, name)
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+def _location_table(spark: SparkSession, name: str, path: str, columns: str | None = None) -> DataFrame:
+    """(Re)create catalog table ``name`` over the Parquet folder ``path``."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    cols = f"({columns}) " if columns else ""
+    spark.sql(f"CREATE TABLE {name} {cols}USING parquet LOCATION '{path}'")
+    return spark.table(name)
 
 
-def load_table(spark: SparkSession, df: DataFrame, name: str, schema: StructType) -> DataFrame:
-    """Drop a catalog table if present, recreate it with a declared schema and
-    fill it with the rows of ``df``. Repeating it leaves the same rows."""
+def create_table_as(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Store a result as catalog table ``name`` whose data lives in ``path``,
+    replacing an earlier table and its data, and return the table. The data
+    is written first and the table defined over it, so a new session whose
+    catalog has forgotten the table can repeat the step."""
+    spark = df.sparkSession
     name = catalog_name(spark, name)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    df.write.mode("overwrite").parquet(path)
+    return _location_table(spark, name, path)
+
+
+def load_table(spark: SparkSession, df: DataFrame, name: str, schema: StructType, path: str) -> DataFrame:
+    """Drop catalog table ``name`` if present and recreate it with a declared
+    schema over ``path``, filled with the rows of ``df`` (cast to the schema).
+    Repeating it leaves the same rows."""
+    name = catalog_name(spark, name)
+    df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode(
+        "overwrite").parquet(path)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet")
-    df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.insertInto(name, overwrite=True)
-    return spark.table(name)
+    return _location_table(spark, name, path, cols)

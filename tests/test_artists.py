@@ -93,3 +93,13 @@ def test_load_table_leaves_temp_views_alone(spark, sf001):
     assert loaded.count() == A.artists(spark, sf001).count()
     assert spark.table("artists_view_test").count() == 3
     spark.catalog.dropTempView("artists_view_test")
+
+
+def test_tables_survive_a_forgotten_catalog(spark, sf001):
+    first = A.top_artists_of_top_tags(spark, sf001).collect()
+    loaded = A.load_artists_table(spark, sf001, name="artists_forgotten").count()
+    # A new session's catalog no longer lists the tables, while their data remains.
+    for name in ["top_lastfm_tags", "top_tag_artists", "artists_forgotten"]:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    assert sorted(A.top_artists_of_top_tags(spark, sf001).collect()) == sorted(first)
+    assert A.load_artists_table(spark, sf001, name="artists_forgotten").count() == loaded
