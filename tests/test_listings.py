@@ -3,6 +3,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators.moments import merge_moments
 from quarry.operators.upsert import merge_delivery
@@ -218,3 +219,13 @@ def test_long_records_and_open_quote_at_end(spark):
     assert got[6].reason == "field_count" and got[6].n_lines == 3
     expected = {e["line_id"]: e for e in ref.parsed(rows)}
     assert {k: v.reason for k, v in got.items()} == {k: e["reason"] for k, e in expected.items()}
+
+
+def test_fields_keep_unusual_characters(spark):
+    from quarry.sources.listings import csv_fields
+    # Made-up records with a NUL, quoted commas, doubled quotes and empty fields.
+    texts = ['a,"b,\\x00c",d', '"",x,""""', 'p\\x00q,r', '"a""",b', 'x,"y"z,', ',,', '"open, never closed']
+    texts = [t.encode().decode("unicode_escape") for t in texts]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.f for r in df.select(csv_fields(F.col("t")).alias("f")).collect()]
+    assert got == [ref.split_fields(t) for t in texts]
