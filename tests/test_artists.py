@@ -35,6 +35,8 @@ def test_matches_sql(spark, data_root, folder, name, job, sql):
 
 
 def small_artists(spark):
+    # Made-up catalogue rows for the test: a float-tie pair of scrobble counts,
+    # repeated and trailing-separator tags, an empty tag list and a NULL row.
     rows = [
         ("1", "A", "Russia", "rock; pop", 50, 16777217),
         ("2", "B", "Russia", "pop; rock", 40, 16777216),

@@ -34,6 +34,8 @@ def test_matches_sql(spark, data_root, folder, name, job, sql):
 
 
 def small_documents(spark):
+    # Made-up reviews for the test: repeated text in other case, a leading
+    # separator, punctuation only, NULL and empty text.
     rows = [(1, "Good hotel, good!"), (2, "Bad hotel."), (3, "(B&B) sleep"), (4, "GOOD hotel good"),
             (5, "!!!"), (6, None), (7, "")]
     return spark.createDataFrame(rows, "doc_id long, text string")
