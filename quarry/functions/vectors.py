@@ -39,14 +39,11 @@ def vector_scale_add(a: float, x: Column | str, y: Column | str) -> Column:
     return F.zip_with(col_(x), col_(y), lambda u, v: F.lit(float(a)) * u + v)
 
 
-def vector_scale(a: float, x: Column | str) -> Column:
-    return F.transform(col_(x), lambda u: F.lit(float(a)) * u)
-
-
 def add_intercept(x: Column | str) -> Column:
     """[1, x...]: a constant first feature, so the first weight is a bias."""
     return F.concat(F.array(F.lit(1.0)), col_(x))
 
 
 def features_from_columns(*cols: str) -> Column:
+    """ARRAY<DOUBLE> of the given numeric columns, in order."""
     return F.array(*[F.col(c).cast("double") for c in cols])

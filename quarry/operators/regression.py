@@ -36,7 +36,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.vectors import add_intercept, lit_vector, vector_dot
+from quarry.functions.vectors import add_intercept, features_from_columns, lit_vector, vector_dot
 from quarry.operators.scan import with_positions
 
 
@@ -54,8 +54,7 @@ def align_rows(features: DataFrame, labels: DataFrame, key: str, feature_cols: S
                label_col: str) -> DataFrame:
     """(key, features, label, _f, _l) by a full outer join on ``key``; the
     flags show which side a row came from."""
-    f = features.select(key, F.array(*[F.col(c).cast("double") for c in feature_cols]).alias("features"),
-                        F.lit(True).alias("_f"))
+    f = features.select(key, features_from_columns(*feature_cols).alias("features"), F.lit(True).alias("_f"))
     lab = labels.select(key, F.col(label_col).cast("double").alias("label"), F.lit(True).alias("_l"))
     return f.join(lab, key, "full_outer")
 

@@ -19,6 +19,7 @@ from quarry.operators.regression import (
     errors, fit_gd, fit_sgd, generate_regression, least_squares, mae_by_epoch, mse_gradient, predict,
     split_column, table_shape, training_rows, weights_frame,
 )
+from quarry.functions.vectors import features_from_columns
 from quarry.session import source_tag, work_path
 from quarry.sources.tables import read_table
 
@@ -92,7 +93,7 @@ FROM training
 
 def predict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions x.w of the given model for every feature row."""
-    rows = feature_rows(spark, data_dir).select(KEY, F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"))
+    rows = feature_rows(spark, data_dir).select(KEY, features_from_columns(*FEATURES).alias("features"))
     return predict(rows, GIVEN_WEIGHTS).select(KEY, "prediction")
 
 
@@ -101,7 +102,7 @@ PREDICT_ROWS_SQL = "SELECT row_no, 1.0 * x1 - 0.5 * x2 + 0.25 * x3 + 2.0 * x4 +
 
 def predict_with_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions [1, x].w of the given model whose first weight is a bias."""
-    rows = feature_rows(spark, data_dir).select(KEY, F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"))
+    rows = feature_rows(spark, data_dir).select(KEY, features_from_columns(*FEATURES).alias("features"))
     return predict(rows, GIVEN_WEIGHTS_WITH_BIAS, fit_intercept=True).select(KEY, "prediction")
 
 
