@@ -217,14 +217,16 @@ def review_tfidf_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 REVIEW_TFIDF_BY_ID_SQL = f"WITH {_DOCS_SQL}, {_tfidf_sql('toks')} SELECT * FROM scores"
 
 
-def review_tfidf(spark: SparkSession, data_dir: str, n_files: int = 3, show_top: int = 20) -> DataFrame:
+def review_tfidf(spark: SparkSession, data_dir: str, n_files: int | None = None, show_top: int = 20) -> DataFrame:
     """TF-IDF of the 100 most widespread tokens with repeated token sequences
     merged into one document (id: least review id), written as a Parquet
-    folder of ``n_files`` files (overwritten) and returned read back. The
-    ``show_top`` highest scores of the stored folder are shown."""
+    folder of ``n_files`` files (overwritten; by default the session's shuffle
+    partition count, so the writers scale with the cluster) and returned read
+    back. The ``show_top`` highest scores of the stored folder are shown."""
     scores = tf_idf(review_documents(spark, data_dir, by_content=True), VOCABULARY_SIZE)
     path = work_path(spark, "tfidf", source_tag(data_dir))
-    stored = sink_parquet(scores, path, n_files=n_files)
+    files = n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = sink_parquet(scores, path, n_files=files)
     if show_top:
         _top_scores(stored, show_top).show(show_top, truncate=False)
     return stored
