@@ -200,13 +200,14 @@ FROM p
 
 
 def listing_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All lines, kept records, quarantined records and declared fields."""
-    lines = listing_lines(spark, data_dir)
+    """All lines, kept records, quarantined records and declared fields. Every
+    line belongs to exactly one record, so the line count is the sum of the
+    records' line counts and needs no second scan."""
     counts = listing_records(spark, data_dir).agg(
+        F.sum("n_lines").cast("bigint").alias("n_lines"),
         F.count_if(F.col("reason").isNull()).alias("n_records"),
         F.count_if(F.col("reason").isNotNull()).alias("n_quarantined"))
-    n_lines = lines.agg(F.count(F.lit(1))).scalar()
-    return counts.select(n_lines.alias("n_lines"), "n_records", "n_quarantined", F.lit(N_FIELDS).alias("n_cols"))
+    return counts.select("n_lines", "n_records", "n_quarantined", F.lit(N_FIELDS).alias("n_cols"))
 
 
 def distinct_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,6 +108,7 @@ def test_record_jobs_match_python_parser(spark, data_root):
     kept = [e for e in expected if e["reason"] is None]
     shape = L.listing_table_shape(spark, data_dir).first()
     assert shape.n_records == len(kept) and shape.n_quarantined == len(expected) - len(kept) and shape.n_cols == 16
+    assert shape.n_lines == L.listing_lines(spark, data_dir).count()
 
     def key(e):
         p = e["price"]
