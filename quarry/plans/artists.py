@@ -196,8 +196,8 @@ def top_artists_per_top_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs with most listeners."""
     df = artists(spark, data_dir)
     top = top_tags(df, "tags_lastfm", 10)
-    exploded = explode_tags(df.filter(F.col("listeners_lastfm").isNotNull()), "tags_lastfm",
-                            keep=["artist_lastfm", "listeners_lastfm"])
+    carriers = rows_with_any_tag(df.filter(F.col("listeners_lastfm").isNotNull()), "tags_lastfm", top)
+    exploded = explode_tags(carriers, "tags_lastfm", keep=["artist_lastfm", "listeners_lastfm"])
     pairs = (exploded.join(F.broadcast(top.select("tag")), "tag", "left_semi")
              .select("tag", "artist_lastfm", F.col("listeners_lastfm").cast("bigint")).distinct())
     ranked = top_k_per_group(pairs, ["tag"], [F.col("listeners_lastfm").desc(), F.col("artist_lastfm").asc_nulls_first()], 10)
@@ -215,9 +215,11 @@ SELECT tag, CAST(rank AS INTEGER) AS rank, artist_lastfm, listeners_lastfm FROM
 
 
 def _rock_in_russia(df: DataFrame, trim: bool) -> DataFrame:
-    # The country filter is on a stored column, so it reaches the Parquet scan.
-    exploded = explode_tags(df.filter(F.col("country_lastfm") == "Russia"), "tags_lastfm", trim=trim,
-                            keep=["artist_lastfm", "artist_mb", "scrobbles_lastfm"])
+    # The country filter is on a stored column, so it reaches the Parquet scan;
+    # a row can only carry the tag if its tag string contains the word, so the
+    # substring test drops most rows before any array is built.
+    rows = df.filter((F.col("country_lastfm") == "Russia") & (F.instr("tags_lastfm", "rock") > 0))
+    exploded = explode_tags(rows, "tags_lastfm", trim=trim, keep=["artist_lastfm", "artist_mb", "scrobbles_lastfm"])
     return exploded.filter(F.col("tag") == "rock")
 
 
