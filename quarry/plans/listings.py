@@ -33,11 +33,16 @@ PRICE_FROM_END = 7
 
 
 def listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines; parsing them is CPU-bound, so a scan with too few
+    """The raw lines for parsing; parsing is CPU-bound, so a scan with too few
     partitions is spread over all cores."""
     return spread(read_table(spark, data_dir, "listing_lines"))
 
 
+def raw_listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines as stored, for light work such as counts and top-k."""
+    return read_table(spark, data_dir, "listing_lines")
+
+
 def price_lines(lines: DataFrame) -> DataFrame:
     """Add ``price`` (NULL when the line is rejected) and ``reason`` ('short',
     'header', 'unparsable'; NULL when accepted)."""
@@ -240,7 +245,7 @@ def price_moments_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_lines_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file: all its lines and the range of their load times."""
-    return listing_lines(spark, data_dir).groupBy("source_file").agg(
+    return raw_listing_lines(spark, data_dir).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_lines"), F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"))
 
@@ -253,7 +258,7 @@ FROM listing_lines GROUP BY source_file
 
 def listing_head_lines(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` lines by line_id."""
-    return head_rows(listing_lines(spark, data_dir).select("line_id", "source_file", "line"), "line_id", n)
+    return head_rows(raw_listing_lines(spark, data_dir).select("line_id", "source_file", "line"), "line_id", n)
 
 
 LISTING_HEAD_LINES_SQL = "SELECT line_id, source_file, line FROM listing_lines ORDER BY line_id LIMIT 10"
@@ -261,7 +266,7 @@ LISTING_HEAD_LINES_SQL = "SELECT line_id, source_file, line FROM listing_lines O
 
 def listing_tail_lines(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The last ``n`` lines by line_id, in ascending order."""
-    return tail_rows(listing_lines(spark, data_dir).select("line_id", "source_file", "line"), "line_id", n)
+    return tail_rows(raw_listing_lines(spark, data_dir).select("line_id", "source_file", "line"), "line_id", n)
 
 
 LISTING_TAIL_LINES_SQL = "SELECT line_id, source_file, line FROM listing_lines ORDER BY line_id DESC LIMIT 10"
