@@ -186,7 +186,7 @@ def approx_distinct_review_tokens(spark: SparkSession, data_dir: str, lg_k: int
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per rating value (NULL its own row) and their share."""
-    counts = reviews(spark, data_dir).groupBy("rating").agg(F.count(F.lit(1)).alias("n_reviews"))
+    counts = read_table(spark, data_dir, "reviews").groupBy("rating").agg(F.count(F.lit(1)).alias("n_reviews"))
     return counts.withColumn("share", F.col("n_reviews") / F.sum("n_reviews").over(Window.partitionBy()))
 
 
