@@ -194,3 +194,11 @@ def test_keyless_matrices_pair_by_position(spark, scratch_dir):
         fh.writelines(f"{i}\n" for i in range(10))
     with pytest.raises(TrainingDataError):
         align_by_position(x, scan_matrix(spark, f"{scratch_dir}/short.csv", 1))
+
+
+def test_positions_over_a_join_stay_dense(spark):
+    left = spark.range(0, 6000, 2).withColumnRenamed("id", "k").repartition(5)
+    right = spark.range(0, 6000, 3).withColumnRenamed("id", "k").repartition(3)
+    joined = left.join(right, "k", "full_outer")
+    got = sorted((r.k, r.pos) for r in with_positions(joined, "k", n_parts=6).collect())
+    assert [p for _, p in got] == list(range(len(got)))
