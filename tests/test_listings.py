@@ -230,3 +230,10 @@ def test_fields_keep_unusual_characters(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.f for r in df.select(csv_fields(F.col("t")).alias("f")).collect()]
     assert got == [ref.split_fields(t) for t in texts]
+
+
+def test_records_without_any_quotes(spark):
+    # Made-up lines with no quote character anywhere.
+    rows = [(0, "e.csv", T0, HEADER), (1, "e.csv", T0, "1,plain,7," + tail("10")), (2, "e.csv", T0, "")]
+    got = {r.line_id: r for r in parse_records(lines_df(spark, rows)).collect()}
+    assert got[0].reason == "header" and got[1].price == 10.0 and got[2].reason == "blank"
