@@ -237,3 +237,19 @@ def test_records_without_any_quotes(spark):
     rows = [(0, "e.csv", T0, HEADER), (1, "e.csv", T0, "1,plain,7," + tail("10")), (2, "e.csv", T0, "")]
     got = {r.line_id: r for r in parse_records(lines_df(spark, rows)).collect()}
     assert got[0].reason == "header" and got[1].price == 10.0 and got[2].reason == "blank"
+
+
+def test_snapshot_matches_python_latest_records(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    expected = {}
+    for e in ref.parsed([tuple(r) for r in L.listing_lines(spark, data_dir).collect()]):
+        if e["reason"] is None and e["listing_id"] is not None:
+            best = expected.get(e["listing_id"])
+            if best is None or (e["loaded_at"], e["line_id"]) > (best["loaded_at"], best["line_id"]):
+                expected[e["listing_id"]] = e
+    got = {r.listing_id: r for r in L.listing_snapshot_upsert(spark, data_dir).collect()}
+    assert got.keys() == expected.keys()
+    for k, e in expected.items():
+        g = got[k]
+        assert (g.line_id, g.loaded_at, g.host_id, g.room_type) == (e["line_id"], e["loaded_at"], e["host_id"], e["room_type"])
+        assert ref.same_float(g.price, e["price"])
