@@ -4,8 +4,9 @@
     python -m quarry run <job> <data_dir> [--show N] [--out FOLDER]
 
 A job is any public function of quarry.plans or quarry.streaming whose first
-two parameters are ``spark`` and ``data_dir`` and which returns a DataFrame. ``--out`` writes the result as
-a Parquet folder (overwritten); otherwise the first rows are shown.
+two parameters are ``spark`` and ``data_dir`` and which returns a DataFrame.
+``--out`` writes the result as a Parquet folder (overwritten); otherwise the
+first rows are shown.
 """
 
 from __future__ import annotations
