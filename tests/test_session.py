@@ -9,4 +9,4 @@ def test_work_paths_live_under_the_checkpoint_folder(spark):
 def test_source_tags_are_stable_and_distinct():
     assert source_tag("/data/a") == source_tag("/data/a/")
     assert source_tag("/data/a") != source_tag("/data/b")
-    assert source_tag("s3a://bucket/a") != source_tag("s3a://bucket/b")
+    assert source_tag("file:///data/a") != source_tag("file:///data/b")
