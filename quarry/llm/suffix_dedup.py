@@ -206,9 +206,10 @@ def _merged_spans(runs: list[bytes], length: int) -> Iterator[tuple[int, int, in
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, text in zip(batch["row"], batch["text"]):
-                places, hashes = anchors(text.encode(), length)
-                yield pd.DataFrame({"row": row, "place": places, "gram": hashes.view(np.int64)})
+            found = [anchors(text.encode(), length) for text in batch["text"]]
+            yield pd.DataFrame({"row": np.repeat(batch["row"].to_numpy(), [len(p) for p, _ in found]),
+                                "place": np.concatenate([p for p, _ in found]),
+                                "gram": np.concatenate([h for _, h in found]).view(np.int64)})
 
     return docs.mapInPandas(find, "row bigint, place bigint, gram bigint")
 
@@ -219,7 +220,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, partitions: int | No
     ranges, which may overlap."""
     partitions = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     reach = length - GRAM
-    found = _anchor_rows(docs, length)
+    found = stored(_anchor_rows(docs, length), "anchors")
     often = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram")
     places = found.join(often, "gram", "left_semi").groupBy("row").agg(F.collect_list("place").alias("places"))
 
