@@ -16,15 +16,15 @@ from __future__ import annotations
 
 import hashlib
 import pickle
+import zlib
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import stored
 from quarry.sources.tables import read_table
 
 LENGTH = 200
@@ -149,13 +149,13 @@ def write_run(entries: list[tuple[bytes, bytes, int, int]]) -> bytes:
         shared.append(shared_prefix(last, suffix, 0))
         last = suffix
     tails = [entry[0][known:] for known, entry in zip(shared, entries)]
-    return pickle.dumps((np.array(shared, np.uint16), tails, [e[1] for e in entries],
-                         np.array([e[2] for e in entries], np.int64), np.array([e[3] for e in entries], np.int64)))
+    return zlib.compress(pickle.dumps((np.array(shared, np.uint16), tails, [e[1] for e in entries],
+                         np.array([e[2] for e in entries], np.int64), np.array([e[3] for e in entries], np.int64))), 1)
 
 
 def read_run(data: bytes) -> Iterator[tuple[int, bytes, tuple[bytes, int, int]]]:
     suffix = b""
-    shared, tails, before, rows, places = pickle.loads(data)
+    shared, tails, before, rows, places = pickle.loads(zlib.decompress(data))
     for known, tail, *payload in zip(shared.tolist(), tails, before, rows.tolist(), places.tolist()):
         suffix = suffix[:known] + tail
         yield known, suffix, tuple(payload)
@@ -206,7 +206,7 @@ def _merged_spans(runs: list[bytes], length: int) -> Iterator[tuple[int, int, in
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [anchors(text.encode(), length) for text in batch["text"]]
+            found = [anchors((text or "").encode(), length) for text in batch["text"]]
             yield pd.DataFrame({"row": np.repeat(batch["row"].to_numpy(), [len(p) for p, _ in found]),
                                 "place": np.concatenate([p for p, _ in found]),
                                 "gram": np.concatenate([h for _, h in found]).view(np.int64)})
@@ -217,12 +217,12 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
 def repeated_strings(docs: DataFrame, length: int = LENGTH, partitions: int | None = None) -> DataFrame:
     """``(row, spans)`` for the texts of ``docs`` (row, text) that contain a
     string of ``length`` bytes which starts anywhere else too: the covered byte
-    ranges, which may overlap."""
+    ranges, which may overlap. Other columns only travel along."""
     partitions = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     reach = length - GRAM
-    found = stored(_anchor_rows(docs, length), "anchors")
-    often = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram")
-    places = found.join(often, "gram", "left_semi").groupBy("row").agg(F.collect_list("place").alias("places"))
+    found = _anchor_rows(docs.select("row", "text"), length)
+    often = found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("gram"))).filter("n > 1")
+    places = often.groupBy("row").agg(F.collect_list("place").alias("places"))
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs: dict[int, list] = {}
@@ -235,7 +235,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, partitions: int | No
             if batch is None:
                 return
             for row, text, starts in zip(batch["row"], batch["text"], batch["places"]):
-                data = text.encode()
+                data = (text or "").encode()
                 for at in starts.tolist():
                     suffix = data[at:at + length]
                     target = int.from_bytes(hashlib.blake2b(suffix[:GRAM], digest_size=4).digest()) % partitions
@@ -264,7 +264,7 @@ def remove_spans(text: Column, spans: Column) -> Column:
     def run(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         rows = []
         for text, found in zip(texts, ranges):
-            data, kept, at, n_spans = text.encode(), [], 0, 0
+            data, kept, at, n_spans = (text or "").encode(), [], 0, 0
             for start, end in sorted((r["start"], r["end"]) for r in (() if found is None else found)):
                 if start > at or not n_spans:
                     kept.append(data[at:start])
@@ -282,11 +282,12 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     row: its text without any byte that a string of ``length`` bytes covers
     which starts anywhere else too. NULL counts as an empty text. Of repeated
     rows each is a repeat of the others, so nothing long remains of them."""
-    named = docs.withColumns({"_text": F.coalesce(text, F.lit("")), "_row": F.xxhash64(doc_id, text)})
-    found = stored(repeated_strings(named.select(F.col("_row").alias("row"), F.col("_text").alias("text")), length), "repeats")
-    both = named.join(found.withColumnRenamed("row", "_row"), "_row", "left")
-    return (both.withColumn("_cut", remove_spans(F.col("_text"), F.col("spans")))
-            .select(*[F.col(f"`{c}`") for c in docs.columns], "_cut.*"))
+    # Both joins shuffle the same columns by the same key, so Spark moves the texts once.
+    others = [F.col(f"`{c}`").alias(f"in_{i}") for i, c in enumerate(docs.columns) if c != text]
+    named = docs.select(F.xxhash64(doc_id, text).alias("row"), F.col(text).alias("text"), *others)
+    both = named.join(repeated_strings(named, length), "row", "left")
+    back = [F.col("text" if c == text else f"in_{i}").alias(c) for i, c in enumerate(docs.columns)]
+    return both.withColumn("cut", remove_spans(F.col("text"), F.col("spans"))).select(*back, "cut.*")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
