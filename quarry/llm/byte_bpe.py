@@ -97,6 +97,7 @@ class ByteBpe:
 
 @lru_cache(maxsize=2)
 def _vocabulary(definition: str) -> ByteBpe:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     return ByteBpe(definition)
 
 
