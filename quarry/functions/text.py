@@ -24,7 +24,7 @@ def clean_text(text: Column | str) -> Column:
     """Lower-cased text with separator runs replaced by one space and a
     trailing space removed; its tokens joined by single spaces."""
     collapsed = F.regexp_replace(F.lower(col_(text)), SEPARATOR_RUN, " ")
-    return F.regexp_replace(collapsed, " $", "")
+    return F.regexp_replace(collapsed, r" \z", "")
 
 
 def tokens_of(cleaned: Column | str) -> Column:
@@ -32,9 +32,10 @@ def tokens_of(cleaned: Column | str) -> Column:
     return F.split(col_(cleaned), " ", -1)
 
 
-def tokenize(text: Column | str) -> Column:
-    """Token array of raw text."""
-    return tokens_of(clean_text(text))
+def tokenize(text: Column | str, drop_empty: bool = False) -> Column:
+    """Token array of raw text, with ``drop_empty`` without its empty tokens."""
+    tokens = tokens_of(clean_text(text))
+    return F.filter(tokens, lambda t: t != "") if drop_empty else tokens
 
 
 def content_id(tokens: Column | str) -> Column:
