@@ -17,8 +17,8 @@ from quarry.operators.scan import with_positions
 
 # Written for NULL: nothing. Read as NULL: an empty unquoted field. A quoted
 # empty field reads as the empty string. The reader needs some nullValue that
-# an empty quoted field does not equal; a lone NUL character serves.
-_READ_NULL = "\u0000"
+# an empty quoted field does not equal: a random text that no data holds.
+_READ_NULL = "null-6f1d2c9a84b7453e9d0c5b7a31e8f246"
 
 WRITE_OPTIONS = {
     "header": True,
