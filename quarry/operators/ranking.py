@@ -32,10 +32,12 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k
 def leaders(df: DataFrame, metric: str, by: Sequence[str] = ()) -> DataFrame:
     """Every row whose ``metric`` equals the maximum (of its group), compared
     exactly in the column's own type; NULL metrics never lead."""
-    w = Window.partitionBy(*by).orderBy(F.col(metric).desc()) if by else Window.orderBy(F.col(metric).desc())
-    return (df.filter(F.col(metric).isNotNull())
-            .withColumn("_rank", F.rank().over(w))
-            .filter(F.col("_rank") == 1).drop("_rank"))
+    rows = df.filter(F.col(metric).isNotNull())
+    if not by:
+        return rows.filter(F.col(metric) == rows.select(F.max(metric)).scalar())
+    best = rows.groupBy(*[F.col(c).alias(f"_by_{c}") for c in by]).agg(F.max(metric).alias("_best"))
+    same = [F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by] + [F.col(metric) == F.col("_best")]
+    return rows.join(best, same, "left_semi")
 
 
 def arg_max_single(df: DataFrame, value: str, metric: str) -> DataFrame:
