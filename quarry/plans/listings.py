@@ -23,11 +23,11 @@ from quarry.functions.strings import WHITESPACE, decimal_from_stripped, field_fr
 from quarry.operators.moments import cumulative_moments, merge_means, merge_moments, moment_aggs, partial_moments
 from quarry.operators.ranking import head_rows, tail_rows, top_k
 from quarry.operators.upsert import latest_per_key, merge_delivery
-from quarry.session import source_tag, work_path
+from quarry.session import run_path, source_version, work_path
 from quarry.sources.listings import (
     N_FIELDS, kept_records, parse_declared, parse_records, parse_unquoted, quarantined_records,
 )
-from quarry.sources.tables import read_table, sink_parquet, spread
+from quarry.sources.tables import read_table, sink_parquet, spread, table_path
 
 PRICE_FROM_END = 7
 
@@ -145,7 +145,7 @@ def price_moments_cumulative_by_load_day(spark: SparkSession, data_dir: str) ->
     """For each load day, the moments of all prices loaded that day or
     earlier. Daily summaries are stored once, then merged in day order."""
     daily = sink_parquet(daily_price_summaries(listing_lines(spark, data_dir)),
-                         work_path(spark, "daily_price_summaries", source_tag(data_dir)), n_files=1)
+                         run_path(spark, "daily_price_summaries"), n_files=1)
     return cumulative_moments(daily, "load_day")
 
 
@@ -168,7 +168,7 @@ def parse_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     parse is stored once with all 16 declared fields; the kept records and
     the quarantine (line_id, reason) are written as tables beside it, and the
     kept records are returned with their main fields."""
-    root = work_path(spark, "listings", source_tag(data_dir))
+    root = run_path(spark, "listings")
     parsed = sink_parquet(parse_declared(listing_lines(spark, data_dir)), f"{root}/parsed")
     sink_parquet(quarantined_records(parsed), f"{root}/quarantine")
     kept = parsed.filter(F.col("reason").isNull()).drop("reason", "loaded_at", "n_lines")
@@ -282,7 +282,7 @@ def listing_deliveries(spark: SparkSession, data_dir: str, n_deliveries: int = 2
     stored, and every delivery reads the stored table."""
     records = listing_records(spark, data_dir).filter(
         F.col("reason").isNull() & F.col("listing_id").isNotNull()).select(*SNAPSHOT_COLUMNS, "source_file")
-    records = sink_parquet(records, work_path(spark, "listing_deliveries", source_tag(data_dir)))
+    records = sink_parquet(records, run_path(spark, "listing_deliveries"))
     bucket = F.pmod(F.xxhash64("source_file"), F.lit(n_deliveries))
     return [records.filter(bucket == i).drop("source_file") for i in range(n_deliveries)]
 
@@ -290,7 +290,7 @@ def listing_deliveries(spark: SparkSession, data_dir: str, n_deliveries: int = 2
 def listing_snapshot_upsert(spark: SparkSession, data_dir: str, n_deliveries: int = 2) -> DataFrame:
     """Keep a current listings table: merge each delivery so every listing id
     holds its latest record (greatest loaded_at, then greatest line_id)."""
-    root = work_path(spark, "listing_snapshots", source_tag(data_dir))
+    root = work_path(spark, "listing_snapshots", source_version(spark, table_path(data_dir, "listing_lines")))
     snapshot = None
     for delivery in listing_deliveries(spark, data_dir, n_deliveries):
         snapshot = merge_delivery(spark, root, delivery, "listing_id", ["loaded_at", "line_id"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -65,6 +66,29 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "quarry", *parts])
 
 
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A new path under the shared work folder, used by one run alone, so that
+    no run overwrites files which another run's result still reads."""
+    return work_path(spark, *parts, uuid.uuid4().hex[:12])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+def source_version(spark: SparkSession, path: str) -> str:
+    """Tag of an input for state that later runs continue. A folder keeps its
+    tag while files are added to it; a single file gets a new one when it is
+    replaced (another size or modification time)."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(found) or files.getFileStatus(found).isDirectory():
+        return source_tag(path)
+    status = files.getFileStatus(found)
+    return source_tag(f"{path}#{status.getLen()}#{status.getModificationTime()}")
+
+
 def source_tag(path: str) -> str:
     """Short stable tag for an input path, so outputs of different inputs never mix."""
     key = path if "://" in path else os.path.abspath(path)

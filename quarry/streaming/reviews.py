@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import tokenize
 from quarry.operators.tfidf import document_frequency, documents, term_frequency
+from quarry.session import path_exists
 from quarry.sources.tables import read_parquet_stream, table_path
 from quarry.streaming.common import batch_partition_writer, latest_by_key, run_until_caught_up, stream_paths
 
@@ -66,11 +67,20 @@ def _tfidf_batch(spark: SparkSession, root: str, k: int, rewrite_scores: bool):
             f"{root}/docs/batch_id={batch_id}")
         _vocabulary(spark, root, k).coalesce(1).write.mode("overwrite").parquet(f"{root}/vocabulary")
         if rewrite_scores:
-            vocab = spark.read.parquet(f"{root}/vocabulary")
-            _scores(spark, root, vocab).write.mode("overwrite").parquet(f"{root}/scores")
+            _write_scores(spark, root, batch_id)
     return process
 
 
+def _write_scores(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Rewrite the scores table, then note the batch that it stands for."""
+    _scores(spark, root, spark.read.parquet(f"{root}/vocabulary")).write.mode("overwrite").parquet(f"{root}/scores")
+    spark.range(batch_id, batch_id + 1).write.mode("overwrite").parquet(f"{root}/scored_batch")
+
+
+def _newest_batch(spark: SparkSession, root: str) -> int:
+    return spark.read.parquet(f"{root}/docs").agg(F.max("batch_id")).first()[0]
+
+
 def review_tfidf_job(spark: SparkSession, source: str, k: int = VOCABULARY_SIZE,
                      max_files_per_trigger: int | None = None, rewrite_scores: bool = True) -> DataFrame:
     """(doc_id, token, tf, idf, tf_idf) for the current k-token vocabulary
@@ -88,19 +98,14 @@ def review_tfidf_job(spark: SparkSession, source: str, k: int = VOCABULARY_SIZE,
     vocab = spark.read.parquet(f"{output}/vocabulary")
     if not rewrite_scores:
         return _scores(spark, output, vocab)
-    if not _exists(spark, f"{output}/scores/_SUCCESS"):
-        # Resumed with nothing new after a stop between the vocabulary and the
-        # scores rewrite: restate the scores from the stored state.
-        _scores(spark, output, vocab).write.mode("overwrite").parquet(f"{output}/scores")
+    newest, marker = _newest_batch(spark, output), f"{output}/scored_batch"
+    if not path_exists(spark, f"{marker}/_SUCCESS") or spark.read.parquet(marker).first()[0] != newest:
+        # Later batches came without a rewrite, or a stop came before it:
+        # restate the scores from the stored state.
+        _write_scores(spark, output, newest)
     return spark.read.parquet(f"{output}/scores")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def review_idf_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_idf_job(spark, table_path(data_dir, "reviews"))
 
