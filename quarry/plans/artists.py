@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField,
 
 from quarry.operators.ranking import arg_max_single, leaders, top_k, top_k_per_group
 from quarry.operators.tags import explode_tags, rows_with_any_tag, tag_counts, top_tags
-from quarry.session import source_tag, work_path
+from quarry.session import run_path
 from quarry.sources.csv import roundtrip_csv
 from quarry.sources.tables import create_table_as, load_table, read_table
 
@@ -38,8 +38,8 @@ def artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _export(df: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Write a result as a headered CSV folder and return it read back."""
-    path = work_path(df.sparkSession, "exports", name, source_tag(data_dir))
-    return roundtrip_csv(df.coalesce(1), path)
+    path = run_path(df.sparkSession, "exports", name)
+    return roundtrip_csv(df, path)
 
 
 # ---------------------------------------------------------------- leaders
@@ -151,7 +151,7 @@ def top_artists_of_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     any of the ten most frequent tags: one list overall. The top-tag list and
     the candidates are stored as tables, the answer exported as CSV."""
     df = artists(spark, data_dir)
-    tables = work_path(spark, "tables", source_tag(data_dir))
+    tables = run_path(spark, "tables")
     tag_table = create_table_as(top_tags(df, "tags_lastfm", 10).select("tag"), "top_lastfm_tags",
                                 f"{tables}/top_lastfm_tags")
     candidates = create_table_as(
@@ -304,12 +304,63 @@ def artists_csv_export(spark: SparkSession, data_dir: str, n_files: int | None =
     """The whole catalogue written as a headered CSV folder (overwritten) and
     read back with the declared schema; the rows come back unchanged."""
     df = artists(spark, data_dir).select(*[F.col(f.name).cast(f.dataType) for f in ARTISTS_SCHEMA.fields])
-    path = work_path(spark, "exports", "artists_csv", source_tag(data_dir))
+    path = run_path(spark, "exports", "artists_csv")
     return roundtrip_csv(df, path, n_files)
 
 
 def load_artists_table(spark: SparkSession, data_dir: str, name: str = "artists") -> DataFrame:
     """(Re)create the catalog table ``name`` with the declared schema and fill
     it with every catalogue row; repeating it leaves the same rows."""
-    path = work_path(spark, "tables", source_tag(data_dir), name)
+    path = run_path(spark, "tables", name)
     return load_table(spark, artists(spark, data_dir), name, ARTISTS_SCHEMA, path)
+
+
+# --------------------------------------------------------- tags of an artist
+
+def ranked_tags(df: DataFrame) -> DataFrame:
+    """Each catalogue id once, with its trimmed, non-empty tags in order of
+    weight, a repeated tag at its first place only."""
+    pieces = F.transform(F.split("tags_lastfm", ";"), lambda t: F.trim(t))
+    tags = F.array_distinct(F.filter(pieces, lambda t: t != ""))
+    return df.dropDuplicates(["mbid"]).select("mbid", "artist_lastfm", tags.alias("tags"))
+
+
+def artist_tags_by_weight_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist, its tags with their place (from 1) in the weight-ordered list."""
+    rows = ranked_tags(artists(spark, data_dir)).select("mbid", "artist_lastfm", F.posexplode("tags").alias("pos", "tag"))
+    return rows.select("mbid", "artist_lastfm", (F.col("pos") + 1).cast("int").alias("tag_rank"), "tag")
+
+
+_RANKED_TAGS_SQL = """
+copies AS (SELECT DISTINCT mbid, artist_lastfm, tags_lastfm FROM artists),
+pieces AS (SELECT mbid, artist_lastfm, trim(unnest(string_split(tags_lastfm, ';')), ' ') AS tag,
+                  generate_subscripts(string_split(tags_lastfm, ';'), 1) AS pos FROM copies),
+firsts AS (SELECT mbid, artist_lastfm, tag, min(pos) AS pos FROM pieces WHERE tag <> '' GROUP BY ALL)
+"""
+
+ARTIST_TAGS_BY_WEIGHT_RANK_SQL = f"""WITH {_RANKED_TAGS_SQL}
+SELECT mbid, artist_lastfm, CAST(row_number() OVER (PARTITION BY mbid ORDER BY pos) AS INT) AS tag_rank, tag FROM firsts
+"""
+
+
+def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of tags that artists carry together: how many do, and their share
+    of the artists carrying either. Pairs are made inside one artist's list
+    and counted before they are shuffled."""
+    tags = ranked_tags(artists(spark, data_dir)).select("tags")
+    totals = tags.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (tags.select(F.explode("tags").alias("tag_a"), "tags").select("tag_a", F.explode("tags").alias("tag_b"))
+             .filter("tag_a < tag_b").groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_artists")))
+    both = (pairs.join(totals.select(F.col("tag").alias("tag_a"), F.col("n").alias("n_a")), "tag_a")
+            .join(totals.select(F.col("tag").alias("tag_b"), F.col("n").alias("n_b")), "tag_b"))
+    overlap = F.col("n_artists") / (F.col("n_a") + F.col("n_b") - F.col("n_artists"))
+    return both.select("tag_a", "tag_b", "n_artists", overlap.alias("overlap"))
+
+
+RELATED_TAGS_SQL = f"""WITH {_RANKED_TAGS_SQL},
+totals AS (SELECT tag, count(*) AS n FROM firsts GROUP BY tag),
+pairs AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_artists
+          FROM firsts a JOIN firsts b ON a.mbid = b.mbid AND a.tag < b.tag GROUP BY ALL)
+SELECT tag_a, tag_b, n_artists, n_artists / (x.n + y.n - n_artists) AS overlap
+FROM pairs JOIN totals x ON tag_a = x.tag JOIN totals y ON tag_b = y.tag
+"""

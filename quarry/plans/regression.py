@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.regression import (
-    errors, fit_gd, fit_sgd, generate_regression, least_squares, mae_by_epoch, mse_gradient, predict,
+    TrainingDataError, align_by_position, errors, fit_gd, fit_sgd, generate_regression, least_squares, mae_by_epoch, mse_gradient, predict,
     split_column, table_shape, training_rows, weights_frame,
 )
 from quarry.functions.vectors import features_from_columns
-from quarry.session import source_tag, work_path
+from quarry.operators.scan import with_positions
+from quarry.session import run_path
 from quarry.sources.tables import read_table
 
 FEATURES = ["x1", "x2", "x3", "x4", "x5"]
@@ -49,7 +50,7 @@ def training(spark: SparkSession, data_dir: str, positions: bool = False) -> Dat
     also the 0-based position ``pos`` in row_no order."""
     folder = "training_positions" if positions else "training"
     return training_rows(feature_rows(spark, data_dir), label_rows(spark, data_dir), KEY, FEATURES, "y",
-                         work_path(spark, folder, source_tag(data_dir)), positions=positions)
+                         run_path(spark, folder), positions=positions)
 
 
 _TRAINING_SQL = """
@@ -155,7 +156,7 @@ def holdout_job(spark: SparkSession, data_dir: str, head_fraction: float = 0.1,
     split = rows.withColumn("split", split_column(F.col("pos"), n, train_ratio, head_fraction)).filter(
         F.col("split").isNotNull())
     w = fit_gd(split.filter(F.col("split") == "train"), N_FEATURES, learning_rate, n_steps)
-    path = work_path(spark, "holdout_predictions", source_tag(data_dir))
+    path = run_path(spark, "holdout_predictions")
     predict(split, list(w)).select(KEY, "split", "prediction", "label").write.mode("overwrite").partitionBy(
         "split").parquet(path)
     stored = spark.read.parquet(path)
@@ -209,3 +210,26 @@ def generate_regression_table(spark: SparkSession, data_dir: str, seed: int = GE
     """One row per feature row: three seeded N(0, 1) features fixed by
     (seed, row_no) and the noiseless label with weights 1.5, 0.3, -0.7."""
     return generate_regression(feature_rows(spark, data_dir).select(KEY), KEY, GENERATED_WEIGHTS, seed)
+
+
+# ------------------------------------------------------- keyless exports
+
+def _numbers(lines: DataFrame) -> DataFrame:
+    """(row_id, features): each line's numbers, rows numbered from 0 in
+    line_id order. A field that is empty or not a number is NULL."""
+    fields = F.transform(F.split("line", ","), lambda f: F.btrim(f, F.lit(" \t\r\n")).try_cast("double"))
+    return with_positions(lines.select("line_id", fields.alias("features")), "line_id", out="row_id").select("row_id", "features")
+
+
+def scan_matrix_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(row_id, features, label) from keyless CSV exports of a matrix and its
+    labels, paired by position. Exports of unequal length, lines with unequal
+    numbers of fields and fields that are not numbers make the job fail."""
+    features = _numbers(read_table(spark, data_dir, "feature_lines"))
+    labels = _numbers(read_table(spark, data_dir, "label_lines"))
+    widths = features.select(F.max(F.size("features"))).scalar()
+    for side, width in ((features, widths), (labels, F.lit(1))):
+        numeric = F.forall("features", lambda x: x.isNotNull())
+        if side.filter(~numeric | (F.size("features") != width)).limit(1).count():
+            raise TrainingDataError("a line has a missing, surplus or non-numeric field")
+    return align_by_position(features, labels)

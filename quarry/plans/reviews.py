@@ -11,6 +11,8 @@ as views (DuckDB dialect); the tests compare the two.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from quarry.operators.tfidf import (
     content_groups, document_frequency, documents, inverse_document_frequency, term_frequency,
     tf_idf, tf_idf_full, token_rows, top_terms_per_doc, top_vocabulary,
 )
-from quarry.session import source_tag, work_path
+from quarry.session import run_path
 from quarry.sources.csv import roundtrip_csv
 from quarry.sources.tables import read_table, sink_parquet, spread
 
@@ -224,7 +226,7 @@ def review_tfidf(spark: SparkSession, data_dir: str, n_files: int | None = None,
     partition count, so the writers scale with the cluster) and returned read
     back. The ``show_top`` highest scores of the stored folder are shown."""
     scores = tf_idf(review_documents(spark, data_dir, by_content=True), VOCABULARY_SIZE)
-    path = work_path(spark, "tfidf", source_tag(data_dir))
+    path = run_path(spark, "tfidf")
     files = n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = sink_parquet(scores, path, n_files=files)
     if show_top:
@@ -284,4 +286,30 @@ def reviews_csv_roundtrip(spark: SparkSession, data_dir: str, n_files: int | Non
     """The corpus written as quoted CSV with a header and read back with
     multi-line records; texts come back unchanged, NULL apart from empty."""
     df = reviews(spark, data_dir).select("review_id", "review", "rating")
-    return roundtrip_csv(df, work_path(spark, "exports", "reviews_csv", source_tag(data_dir)), n_files)
+    return roundtrip_csv(df, run_path(spark, "exports", "reviews_csv"), n_files)
+
+
+# ---------------------------------------------------------------- search
+
+SEARCH_PHRASE = "Quiet room near the beach"
+
+
+def review_search(spark: SparkSession, data_dir: str, phrase: str = SEARCH_PHRASE, k: int = 10) -> DataFrame:
+    """The ``k`` reviews that match a phrase best: the sum of tf * idf over its
+    distinct tokens. Reviews with equal tokens are one document. Each review is
+    reduced to a few counts in its own row, so no text is shuffled."""
+    wanted = sorted(set(spark.range(1).select(tokenize(F.lit(phrase), drop_empty=True).alias("t")).first()["t"]))
+    rows = spread(read_table(spark, data_dir, "reviews")).select("review_id", tokenize("review", drop_empty=True).alias("tokens"))
+    counts = [(F.size("tokens") - F.size(F.array_remove("tokens", w))).alias(f"n{i}") for i, w in enumerate(wanted)]
+    rows = rows.filter(F.size("tokens") > 0).select(
+        "review_id", F.sha2(F.array_join("tokens", " "), 256).alias("key"), F.size("tokens").alias("size"), *counts)
+    docs = rows.groupBy("key").agg(F.min("review_id").alias("doc_id"), F.first("size").alias("size"),
+                                   *[F.first(f"n{i}").alias(f"n{i}") for i in range(len(wanted))])
+    found = docs.agg(F.count(F.lit(1)).alias("n_docs"), *[F.count_if(F.col(f"n{i}") > 0).alias(f"df{i}") for i in range(len(wanted))]).first()
+    score, matched = F.lit(0.0), F.lit(0)
+    for i in range(len(wanted)):
+        if found[f"df{i}"]:
+            score += F.col(f"n{i}") / F.col("size") * math.log(found["n_docs"] / found[f"df{i}"])
+            matched += (F.col(f"n{i}") > 0).cast("int")
+    hits = docs.select("doc_id", score.alias("score"), matched.alias("n_matched")).filter("n_matched > 0")
+    return top_k(hits, [F.desc("score"), F.asc("doc_id")], k)
