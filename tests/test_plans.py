@@ -33,8 +33,12 @@ def test_top_k_does_not_sort_everything(spark, sf001):
 
 
 def test_group_rankings_limit_before_shuffle(spark, sf001):
-    for job in [A.top_artists_per_country, A.top_artists_per_top_tag]:
-        assert "WindowGroupLimit" in physical(job(spark, sf001)), job.__name__
+    assert "WindowGroupLimit" in physical(A.top_artists_per_top_tag(spark, sf001))
+
+
+def test_leaders_gather_no_ties_in_one_task(spark, sf001):
+    plan = physical(A.top_artists_per_country(spark, sf001))
+    assert "Window" not in plan and "partial_max" in plan
 
 
 def test_vocabulary_scoring_needs_no_join(spark, sf001):
