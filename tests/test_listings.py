@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators.moments import merge_moments
 from quarry.operators.upsert import merge_delivery
 from quarry.plans import listings as L
-from quarry.sources.listings import parse_records
+from quarry.sources.listings import parse_declared, parse_records
 
 import listing_python as ref
 from conftest import assert_same_rows, duck
@@ -222,6 +222,25 @@ def test_long_records_and_open_quote_at_end(spark):
     assert {k: v.reason for k, v in got.items()} == {k: e["reason"] for k, e in expected.items()}
 
 
+@pytest.mark.parametrize("opening", [
+    '0,"stray',  # near the top, never closed
+    '0,x,7,' + tail("9") + '"',  # in the last field
+    '0,x,7,' + tail("9")[:-1] + '"\n',  # at the start of the last field
+])
+@pytest.mark.parametrize("rest", [[], [""], ["", " 5 ", ""], ["5", '"'], ["5", "6", '"'], ['""', '"'], ["a,b"] * 3000])
+def test_stray_quotes(spark, opening, rest):
+    # Made-up files in which one quote opens a record over the lines that follow.
+    texts = [HEADER, "1,before,7," + tail("10"), *opening.split("\n"), *rest, "2,after,8," + tail("20")]
+    rows = [(i, "s.csv", T0, text) for i, text in enumerate(texts)]
+    found = parse_declared(lines_df(spark, rows), block_size=64).collect()
+    expected = ref.parsed(rows)
+    got = {r.line_id: (r.reason, r.n_lines, r.name, r.price, r.availability_365) for r in found}
+    assert len(found) == len(expected)
+    for e in expected:
+        last = None if e["reason"] else ref.to_int(ref.split_fields(e["text"])[15])
+        assert got[e["line_id"]] == (e["reason"], e["n_lines"], e.get("name"), e.get("price"), last)
+
+
 def test_fields_keep_unusual_characters(spark):
     from quarry.sources.listings import csv_fields
     # Made-up records with a NUL, quoted commas, doubled quotes and empty fields.
