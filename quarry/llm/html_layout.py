@@ -37,10 +37,31 @@ CLOSES = {
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|"[^"]{0,999}+"|'[^']{0,999}+'|["'])*+)>"""
     r"|<[!?][^<>]*+>", re.S)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|type\s*=\s*[\"']?hidden", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""")
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
+def read_attributes(source: str) -> dict[str, str]:
+    """Lower-case names and their values; of repeated names the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def is_hidden(attributes: dict[str, str]) -> bool:
+    """Whether the hidden attribute or the element's own style keeps it from view."""
+    if "hidden" in attributes:
+        return True
+    style: dict[str, tuple[bool, str]] = {}
+    for declaration in unescape(attributes.get("style", "")).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        value, important, _ = value.partition("!")
+        if important or not style.get(name.strip(), (False, ""))[0]:
+            style[name.strip()] = bool(important), value.strip()
+    return style.get("display", (False, ""))[1] == "none" or style.get("visibility", (False, ""))[1] in ("hidden", "collapse")
+
+
 class Flow:
     """Text that collects words, line ends and gaps between blocks."""
 
@@ -116,13 +137,13 @@ class Page:
         self.open = [Element("", False, False, self.flow)]
         self.depth: Counter[str] = Counter()
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCKS:
             self._close_implied({"p"}, {"td", "th", "table", "button"})
         if tag in CLOSES:
             self._close_implied(*CLOSES[tag])
         top = self.open[-1]
-        hidden = top.hidden or tag in UNSEEN or bool(attributes and HIDDEN.search(attributes))
+        hidden = top.hidden or tag in UNSEEN or is_hidden(attributes)
         if tag == "br" and not hidden:
             top.flow.end_line(empty=True)
         elif tag == "hr" and not hidden:
@@ -141,7 +162,7 @@ class Page:
 
     def end(self, tag: str) -> None:
         if tag == "p" and not self._within("p"):
-            self.start("p", "")
+            self.start("p", {})
         if tag in VOID or not self._within(tag):
             return
         while self._pop() != tag:
@@ -222,7 +243,7 @@ def visible_text(html: str | None) -> str | None:
         if closing:
             page.end(tag)
             continue
-        page.start(tag, attributes)
+        page.start(tag, read_attributes(attributes))
         if tag in RAW:  # its content is not markup
             close = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = close.start() if close else len(html)

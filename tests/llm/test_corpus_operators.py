@@ -149,6 +149,13 @@ def test_visible_text():
     assert html_layout.visible_text("<div>" * 5000 + "x") == "x"
 
 
+def test_only_hiding_attributes_hide():
+    shown = ['title="A hidden gem"', 'class="nav hidden md:block"', 'style="backface-visibility:hidden"', "data-type=hidden",
+             'alt="display:none"', 'style="display:none;display:block"']
+    gone = ["hidden", 'HIDDEN=""', 'class=a hidden', 'style="color:red; DISPLAY : none !important"', "style=visibility:hidden"]
+    assert [html_layout.visible_text(f"<div {a}>x</div>") for a in shown + gone] == ["x"] * len(shown) + [""] * len(gone)
+
+
 def test_benchmark_passages_are_found_and_clean_texts_are_not(spark, docs):
     items = [(i, prose(40, 100 + i)) for i in range(30)] + [(99, None), (98, "")]
     pick = random.Random(9)
