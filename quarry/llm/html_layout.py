@@ -33,20 +33,41 @@ CLOSES = {
     "tfoot": ({"tr", "td", "th", "thead", "tbody", "caption"}, {"table"}),
     "body": ({"head"}, set()),
 }
-# Possessive parts and short quoted values with "<" keep the search linear in broken pages.
-MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|"[^"]{0,999}+"|'[^']{0,999}+'|["'])*+)>"""
-    r"|<[!?][^<>]*+>", re.S)
-ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""")
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)|<[!?][^<>]*+>", re.S)
+ATTRIBUTE = re.compile(r"[\s/]*+(=?[^\s/>=]*+)(\s*+=\s*+)?")  # up to its value
+UNQUOTED = re.compile(r"[^\s>]*+")
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
-def read_attributes(source: str) -> dict[str, str]:
-    """Lower-case names and their values; of repeated names the first counts."""
+def read_attributes(html: str, at: int, last: dict[str, int]) -> tuple[dict[str, str], int]:
+    """Attributes of the tag whose name ends at ``at``, and where the tag ends.
+
+    Names are lower case; of repeated ones the first counts. ``last`` has the
+    last place of each kind of quote: a later one opens no value, so no search
+    for its end runs in vain. The end is -1 if the page ends within the tag and
+    0 if "<" comes before any quoted value, as in "a <b <p>": that is text.
+    """
     found: dict[str, str] = {}
-    for name, *values in ATTRIBUTE.findall(source):
-        found.setdefault(name.lower(), "".join(values))
-    return found
+    quoted = False
+    while at < len(html):
+        if html[at] == ">":
+            return found, at + 1
+        part = ATTRIBUTE.match(html, at)
+        name, value, at = part[1], "", part.end()
+        bare = name
+        if part[2]:
+            quote = html[at:at + 1]
+            if at < last.get(quote, -1):
+                end = html.index(quote, at + 1)
+                value, at, quoted = html[at + 1:end], end + 1, True
+            else:
+                value = bare = UNQUOTED.match(html, at)[0]
+                at += len(value)
+        if not quoted and ("<" in bare or "<" in name):
+            return found, 0
+        if name:
+            found.setdefault(name.lower(), value)
+    return found, -1
 
 
 def is_hidden(attributes: dict[str, str]) -> bool:
@@ -233,21 +254,31 @@ def visible_text(html: str | None) -> str | None:
     """All text that a page shows; NULL for no page."""
     if html is None:
         return None
-    page, at = Page(), 0
+    page, at, shown = Page(), 0, 0  # text before ``shown`` is placed
+    last = {quote: html.rfind(quote) for quote in "\"'"}
     while found := MARKUP.search(html, at):
-        page.data(html[at:found.start()])
-        at, (closing, tag, attributes) = found.end(), found.groups()
+        at, (closing, tag) = found.end(), found.groups()
+        attributes: dict[str, str] = {}
+        if tag is not None:
+            attributes, end = read_attributes(html, at, last)
+            if end < 0:
+                break
+            if not end:
+                continue
+            at = end
+        page.data(html[shown:found.start()])
+        shown = at
         if tag is None:
             continue
         tag = tag.lower()
         if closing:
             page.end(tag)
             continue
-        page.start(tag, read_attributes(attributes))
+        page.start(tag, attributes)
         if tag in RAW:  # its content is not markup
             close = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
-            at = close.start() if close else len(html)
-    page.data(html[at:])
+            at = shown = close.start() if close else len(html)
+    page.data(html[shown:])
     return page.text()
 
 

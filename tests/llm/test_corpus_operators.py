@@ -156,6 +156,15 @@ def test_only_hiding_attributes_hide():
     assert [html_layout.visible_text(f"<div {a}>x</div>") for a in shown + gone] == ["x"] * len(shown) + [""] * len(gone)
 
 
+def test_attribute_values_of_any_length_stay_out():
+    markup = "<p>no</p><script>" * 500
+    assert html_layout.visible_text(f"<div data-a=\"{markup}\">x</div><p srcdoc='{markup}' hidden>y</p>z") == "x\nz"
+    assert html_layout.visible_text("<a title=\"5\" tall\" href='>'>x</a> <b a=\"y>z") == "x z"
+    assert html_layout.visible_text("if a <b <p>c") == "if a <b\n\nc"
+    for broken in ('<a b="<a" ', "<a b='", '<a b="', "<a ", "<a b=\"'>"):
+        assert html_layout.visible_text(broken * 50_000) is not None
+
+
 def test_benchmark_passages_are_found_and_clean_texts_are_not(spark, docs):
     items = [(i, prose(40, 100 + i)) for i in range(30)] + [(99, None), (98, "")]
     pick = random.Random(9)
