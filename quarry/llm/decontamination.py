@@ -1,21 +1,19 @@
 """Benchmark decontamination: passages of documents that repeat benchmark items.
 
-The CGK embedding (Chakraborty, Goldenberg and Koucky, 2016) walks over a
-sequence and stays or moves on by a random bit of the symbol it reads, so two
-sequences with few edits between them fall back into step and their outputs
-differ in few places. Here the symbols are word hashes. Item-sized windows of
-every document and of every item are embedded, and windows that agree on one of
-several random samples of output places become candidates. Their share of equal
-places and then the exact edit distance decide.
+Passage and item are compared by characters, so changed letters count as little
+as they do in the edit distance that decides. Every short string (seed) of an
+item is looked up at every place of a text. Seeds that an edited copy keeps lie
+on nearly the same diagonal (place in the text less place in the item), wherever
+in the item the edits are; a few of them close together make a candidate. Its
+common trigrams, of which d edits can spoil 3 d at most, and then the exact edit
+distance decide.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,95 +23,31 @@ from pyspark.sql import functions as F
 from quarry.sources.tables import read_table
 
 SIMILARITY = 0.8
-RECALL = 0.98  # of one window pair, at ...
-AGREEMENT = 0.6  # ... this share of equal places in the embeddings
-SAMPLED = 3  # places in one sample
-WALKS = 1  # independent embeddings
-LEAST_AGREEMENT = 0.25  # of two embeddings' places, ...
-LEAST_SHARED = 0.4  # ... and of an item's words in the passage; below these a candidate is chance
-ITEMS_AT_ONCE = 5_000  # items sent to the tasks together; more take further passes
-CHUNK = 1 << 20  # bytes of text hashed together
+SPARSE = 10  # bytes of an item for each seed that a copy must keep
+ITEMS_AT_ONCE = 500  # items sent to the tasks together; more take further passes
+CHUNK = 1 << 20  # bytes of text searched together
 
 FOUND = "array<struct<item_id: bigint, similarity: double>>"
 
 # Word characters are ASCII letters and digits and everything beyond ASCII.
 TO_WORDS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
-BASE = 0x9E3779B97F4A7C15
+BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def repetitions(recall: float, agreement: float, sampled: int) -> int:
-    """Samples needed for a pair whose embeddings agree in ``agreement`` of all
-    places to share one of them with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - agreement ** sampled))
+def plain(text: str | None) -> bytes:
+    """Lower-cased words of a text between single spaces, also at its ends."""
+    return b" %s " % b" ".join((text or "").lower().encode("utf-8", "replace").translate(TO_WORDS).split())
 
 
-def plain(text: str | None) -> bytes:
-    """Lower-cased words of a text between single bytes that are not words."""
-    return (text or "").lower().encode("utf-8", "replace").translate(TO_WORDS)
-
-
-class WordHasher:
-    """64-bit hashes of all words of a byte string, by array operations."""
-
-    def __init__(self) -> None:
-        self.powers = self.inverse = np.ones(1, np.uint64)
-
-    def __call__(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, start and end of every word."""
-        if len(data) > len(self.powers):
-            size = max(len(data), CHUNK)
-            self.powers = np.cumprod(np.full(size, BASE, np.uint64))
-            self.inverse = np.cumprod(np.full(size, pow(BASE, -1, 1 << 64), np.uint64))
-        codes = np.frombuffer(data, np.uint8)
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], (codes != 32).view(np.int8), [0]])))
-        starts, ends = edges[::2], edges[1::2]
-        if not len(starts):
-            return np.empty(0, np.uint64), starts, ends
-        terms = np.where(codes == 32, 0, codes).astype(np.uint64) * self.powers[:len(codes)]
-        hashes = np.add.reduceat(terms, starts) * self.inverse[starts]
-        return (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9), starts, ends
-
-
-class Grid(NamedTuple):
-    """Windows of ``width`` words, one every ``stride`` words."""
-    width: int
-    stride: int
-
-
-def grid_for(n_words: int) -> Grid:
-    """The largest window of the series 4, 8, 16, ... for which an item of
-    ``n_words`` covers at least one window on the grid, wherever it stands."""
-    if n_words < 6:
-        return Grid(max(n_words, 1), 1)
-    width = 4
-    while (wider := 2 * width) + wider // 2 - 1 <= n_words:
-        width = wider
-    return Grid(width, width // 2)
-
-
-def embed(hashes: np.ndarray, starts: np.ndarray, width: int, walk: int) -> np.ndarray:
-    """CGK embeddings, one column per window of ``width`` words from ``starts``."""
-    steps = np.random.default_rng(1000 + walk).integers(1, 1 << 63, 5 * width // 2 + 1, dtype=np.uint64) | np.uint64(1)
-    out = np.zeros((len(steps), len(starts)), np.uint64)
-    at, last = starts.copy(), starts + width
-    padded = np.append(hashes, np.uint64(0))
-    for step, factor in enumerate(steps):
-        symbols = padded[np.minimum(at, last)]
-        symbols[at >= last] = 0  # past the end of the window
-        out[step] = symbols
-        at += (symbols * factor >> np.uint64(63)).astype(np.int64) | (at >= last)
-    return out
-
-
-def sample_keys(outputs: np.ndarray, walk: int, repeats: int) -> Iterator[np.ndarray]:
-    """One key per window for each random sample of output places."""
-    rng = np.random.default_rng(2000 + walk)
-    for repeat in range(repeats):
-        key = np.full(outputs.shape[1], repeat + 1, np.uint64)
-        for place in rng.choice(max(len(outputs) * 3 // 5, SAMPLED), SAMPLED, replace=False):  # before most walks end
-            key = (key ^ outputs[place]) * np.uint64(BASE)
-            key ^= key >> np.uint64(31)
-        yield key
+def seed_size(length: int) -> int:
+    """Bytes in a seed of an item of ``length`` bytes with a space at either end."""
+    return length if length < 7 else 4 if length < 40 else 6  # below 7 any edit is too much
+
+
+def strings_at(data: bytes, size: int) -> np.ndarray:
+    """The ``size`` (at most 8) bytes from every place of ``data``, as numbers."""
+    count = max(len(data) - size + 1, 0)
+    return np.ndarray(count, "<u8", data + bytes(8), strides=(1,)) & np.uint64((1 << 8 * size) - 1)
 
 
 def edit_distance_within(item: str, text: str) -> int:
@@ -136,81 +70,73 @@ def edit_distance_within(item: str, text: str) -> int:
 
 
 class Index:
-    """Embedded windows of a block of benchmark items."""
+    """Seeds of a block of benchmark items."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self.items: list[tuple[int, str, list[int]]] = []
-        self.repeats = repetitions(RECALL, AGREEMENT, SAMPLED)
-        hasher, windows = WordHasher(), defaultdict(list)
+    def __init__(self, items: list[tuple[int, str]], similarity: float):
+        self.items: list[tuple[int, str, int, list[str]]] = []
+        members = defaultdict(list)
         for item_id, text in items:
-            words = plain(text).split()
-            hashes, _, _ = hasher(b" ".join(words))
-            if len(hashes):
-                grid = grid_for(len(hashes))
-                windows[grid] += [(len(self.items), shift, hashes[shift:shift + grid.width])
-                                  for shift in range(min(grid.stride, len(hashes) - grid.width + 1))]
-                self.items.append((item_id, b" ".join(words).decode("utf-8", "replace"), hashes.tolist()))
-        self.grids = {}
-        for grid, found in windows.items():
-            flat = np.concatenate([w for _, _, w in found])
-            starts = np.arange(len(found)) * grid.width
-            outputs = [embed(flat, starts, grid.width, walk) for walk in range(WALKS)]
-            keys = np.concatenate([k for walk in range(WALKS) for k in sample_keys(outputs[walk], walk, self.repeats)])
-            owner = np.tile(np.arange(len(found)), WALKS * self.repeats)
-            order = np.argsort(keys, kind="stable")
-            seen = np.zeros(1 << 22, bool)  # most keys of a clean text stop here
-            seen[keys >> np.uint64(42)] = True
-            self.grids[grid] = (outputs, seen, keys[order], owner[order], np.array([(i, s) for i, s, _ in found]))
-
-    def candidates(self, hashes: np.ndarray, starts: np.ndarray, grid: Grid) -> Iterator[tuple[int, int, int]]:
-        """``(start, item, shift)`` of window pairs that share a sample and agree
-        in enough places."""
-        outputs, seen, keys, owner, about = self.grids[grid]
-        for walk in range(WALKS):
-            own = embed(hashes, starts, grid.width, walk)
-            pairs = []
-            for repeat, key in enumerate(sample_keys(own, walk, self.repeats)):
-                hit = np.flatnonzero(seen[key >> np.uint64(42)])
-                low = np.searchsorted(keys, key[hit])
-                counts = np.searchsorted(keys, key[hit], "right") - low
-                window = np.repeat(hit, counts)
-                first = np.repeat(low - np.cumsum(counts) + counts, counts)
-                pairs.append(np.stack([window, owner[first + np.arange(len(window))]]))
-            window, item = np.unique(np.concatenate(pairs, axis=1), axis=1)
-            mine = own[:, window]
-            same = ((mine == outputs[walk][:, item]) & (mine != 0)).sum(axis=0)
-            agree = same >= LEAST_AGREEMENT * (mine != 0).sum(axis=0)
-            for w, i in zip(window[agree], item[agree]):
-                yield int(starts[w]), *map(int, about[i])
-
-
-def repeated_items(texts: list[str | None], index: Index, hasher: WordHasher,
-                   similarity: float) -> list[list[tuple[int, float]]]:
+            data = plain(text)
+            if data.strip():
+                members[seed_size(len(data))].append((len(self.items), data))
+                words = data.decode("utf-8", "replace").strip()
+                edits = int(len(words) * (1 - similarity) + 1e-9)
+                self.items.append((item_id, words, edits, [words[i:i + 3] for i in range(len(words) - 2)]))
+        self.groups = {}
+        for size, found in members.items():
+            keys = [strings_at(data, size) for _, data in found]
+            owner = np.repeat([item for item, _ in found], [len(k) for k in keys])
+            offset = np.concatenate([np.arange(len(k)) for k in keys])
+            flat = np.concatenate(keys)
+            order = np.argsort(flat, kind="stable")
+            seen = np.zeros(1 << 22, bool)  # most strings of a clean text stop here
+            seen[flat * BASE >> np.uint64(42)] = True
+            self.groups[size] = seen, flat[order], owner[order], offset[order]
+        lengths = np.array([len(words.encode()) for _, words, _, _ in self.items], np.int64)
+        self.reach = lengths // 8 + 2  # diagonals over which a copy's seeds spread
+        self.needed = lengths // SPARSE + 1  # seeds among them that make a candidate
+
+    def candidates(self, data: bytes) -> Iterator[tuple[int, int, int]]:
+        """``(item, first, last)``: between these places of ``data`` the item may start."""
+        for size, (seen, keys, owner, offset) in self.groups.items():
+            strings = strings_at(data, size)
+            hit = np.flatnonzero(seen[strings * BASE >> np.uint64(42)])
+            low = np.searchsorted(keys, strings[hit])
+            counts = np.searchsorted(keys, strings[hit], "right") - low
+            at = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            # One number for item and diagonal; diagonals of different items are far apart.
+            apart = 4 * (len(data) + len(keys))
+            places = np.sort(owner[at] * apart + np.repeat(hit, counts) - offset[at] + len(keys))
+            item = places // apart
+            final = np.arange(len(places)) + self.needed[item] - 1
+            inside = final < len(places)
+            first, last = places[inside], places[final[inside]]
+            close = last - first <= self.reach[item[inside]]
+            first, last = first[close], last[close]
+            if not len(first):
+                continue
+            new = np.flatnonzero(np.concatenate([[True], first[1:] > last[:-1]]))  # overlapping ones are one
+            ends = last[np.append(new[1:], len(last)) - 1]
+            for start, end in zip(first[new].tolist(), ends.tolist()):
+                yield start // apart, start % apart - len(keys), end % apart - len(keys)
+
+
+def repeated_items(texts: list[str | None], index: Index, similarity: float) -> list[list[tuple[int, float]]]:
     """For each text, the items that a passage of it repeats, and how closely."""
     data = [plain(t) for t in texts]
-    hashes, begins, ends = hasher(b" ".join(data))
-    offsets = np.cumsum([0] + [len(d) + 1 for d in data])
-    bounds = np.searchsorted(begins, offsets)  # the words of text i are bounds[i]:bounds[i + 1]
-    joined, found = b" ".join(data), [{} for _ in texts]
-    tried: set[tuple[int, int, int]] = set()
-    for grid in index.grids:
-        starts = np.concatenate([np.arange(a, b - grid.width + 1, grid.stride) for a, b in zip(bounds, bounds[1:])])
-        if not len(starts):
-            continue
-        for start, item, shift in index.candidates(hashes, starts, grid):
-            text = int(np.searchsorted(bounds, start, "right")) - 1
-            item_id, wanted, words = index.items[item]
-            n_words = len(words)
-            place = (item, text, (start - shift) // (n_words // 8 + 1))
-            if place in tried or item_id in found[text]:
+    bounds = np.cumsum([0] + [len(d) + 1 for d in data])
+    joined, found = b"\n".join(data), [{} for _ in texts]
+    for item, first, last in index.candidates(joined):
+        item_id, wanted, edits, trigrams = index.items[item]
+        slack = 4 * edits + 4  # an edit moves the rest by one character of up to four bytes
+        start, end = max(first - slack, 0), min(last + len(wanted.encode()) + slack, len(joined))
+        for text in range(int(np.searchsorted(bounds, start, "right")) - 1, int(np.searchsorted(bounds, end))):
+            if text >= len(texts) or item_id in found[text]:
                 continue
-            tried.add(place)
-            slack = n_words // 4 + 2
-            first, last = max(start - shift - slack, bounds[text]), min(start - shift + n_words + slack, bounds[text + 1])
-            there = set(hashes[first:last].tolist())
-            if sum(w in there for w in words) < LEAST_SHARED * n_words:
+            passage = joined[max(start, bounds[text]):min(end, bounds[text + 1] - 1)].decode("utf-8", "replace")
+            there = {passage[i:i + 3] for i in range(len(passage) - 2)}
+            if sum(t in there for t in trigrams) < len(trigrams) - 3 * edits:
                 continue
-            passage = b" ".join(joined[begins[first]:ends[last - 1]].split()).decode("utf-8", "replace")
             near = 1 - edit_distance_within(wanted, passage) / len(wanted)
             if near >= similarity:
                 found[text][item_id] = near
@@ -236,9 +162,9 @@ def find_items(text: Column, items: list[tuple[int, str]], similarity: float = S
 
     @F.pandas_udf(FOUND)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index, hasher = Index(shared.value), WordHasher()
+        index = Index(shared.value, similarity)
         for batch in batches:
-            rows = [f for chunk in _in_chunks(batch) for f in repeated_items(chunk, index, hasher, similarity)]
+            rows = [f for chunk in _in_chunks(batch) for f in repeated_items(chunk, index, similarity)]
             yield pd.Series([[{"item_id": i, "similarity": s} for i, s in row] for row in rows], dtype=object)
 
     return run(text)

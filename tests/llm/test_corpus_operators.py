@@ -181,6 +181,23 @@ def test_benchmark_passages_are_found_and_clean_texts_are_not(spark, docs):
     assert decontamination.with_benchmark_items(docs, benchmark.limit(0), out="found").filter("size(found) > 0").count() == 0
 
 
+def items_in(spark, passages, items):
+    rows = spark.createDataFrame([(i, f"{prose(50, 1)} {p} {prose(50, 2)}") for i, p in enumerate(passages)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {r.doc_id: [i.item_id for i in r["items"]] for r in decontamination.with_benchmark_items(rows, benchmark).collect()}
+    return [found[i] for i in range(len(passages))]
+
+
+def test_benchmark_passages_are_found_wherever_they_were_edited(spark):
+    items = [prose(n, 500 + n) for n in range(15, 55)]
+    for at in (0, 0.4, 0.85):
+        passages = []
+        for words in map(str.split, items):
+            first = int(at * len(words))
+            passages.append(" ".join(words[:first] + ["other"] * (len(words) // 7) + words[first + len(words) // 7:]))
+        assert items_in(spark, passages, items) == [[i] for i in range(len(items))]
+
+
 def test_languages_are_told_apart(spark, docs):
     # Invented sentences, enough to learn two profiles from.
     known = [(i, "the cat and the dog sat on the mat with their hats", "en") for i in range(5)] + [
