@@ -198,6 +198,17 @@ def test_benchmark_passages_are_found_wherever_they_were_edited(spark):
         assert items_in(spark, passages, items) == [[i] for i in range(len(items))]
 
 
+def test_benchmark_passages_are_found_with_changed_letters_and_without_spaces(spark):
+    # Deliberately garbled text, made up for this test.
+    items = [prose(n, 600 + n) for n in range(15, 55)]
+    garbled = [" ".join(w[:2] + "y" + w[3:] for w in t.split()) for t in items]
+    assert items_in(spark, garbled, items) == [[i] for i in range(len(items))]
+    pick = random.Random(11)
+    signs = lambda n: "".join(chr(0x4E00 + pick.randrange(3000)) for _ in range(n))
+    unspaced = [signs(40) for _ in range(20)]
+    assert items_in(spark, [signs(70) + t[:20] + signs(4) + t[24:] + signs(70) for t in unspaced], unspaced) == [[i] for i in range(20)]
+
+
 def test_languages_are_told_apart(spark, docs):
     # Invented sentences, enough to learn two profiles from.
     known = [(i, "the cat and the dog sat on the mat with their hats", "en") for i in range(5)] + [
