@@ -161,7 +161,8 @@ class Aligner:
         return [ids if b"".join(map(self.a_bytes.__getitem__, ids)) == word.encode() else None for ids, word in zip(found, words)]
 
     def _encode_pieces(self, words: list[str]) -> list[list[int] | None]:
-        found = self.pieces.encode([word[1:] for word in words], num_threads=1)  # the model adds the first space
+        # The model adds the first space, but not to an empty text.
+        found = [ids or [self.pieces.piece_to_id("▁")] for ids in self.pieces.encode([word[1:] for word in words], num_threads=1)]
         return [ids if b"".join(map(self.b_bytes.__getitem__, ids)) == word.encode() else None for ids, word in zip(found, words)]
 
     def align(self, texts: list[str | None]) -> Alignment:
