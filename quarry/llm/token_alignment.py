@@ -146,6 +146,8 @@ class Aligner:
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for piece, i in vocabulary.items():
             self.a_bytes[i] = piece.encode() if i in special else bytes(to_byte[c] for c in piece)
+        if len({t for t in self.a_bytes if len(t) == 1}) < 256:
+            raise ValueError("the byte-level vocabulary lacks a byte, so it cannot give every text back")
         self.b_bytes = [self._piece_bytes(i) for i in range(self.pieces.get_piece_size())]
         self.a = Words(SPLIT.findall, self._encode_bytes, np.array([len(t) for t in self.a_bytes]))
         self.b = Words(SPACED.findall, self._encode_pieces, np.array([len(t) for t in self.b_bytes]))
@@ -156,9 +158,8 @@ class Aligner:
         piece = self.pieces.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def _encode_bytes(self, words: list[str]) -> list[list[int] | None]:
-        found = [e.ids for e in self.bytes_bpe.encode_batch_fast(words, add_special_tokens=False)]
-        return [ids if b"".join(map(self.a_bytes.__getitem__, ids)) == word.encode() else None for ids, word in zip(found, words)]
+    def _encode_bytes(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.bytes_bpe.encode_batch_fast(words, add_special_tokens=False)]
 
     def _encode_pieces(self, words: list[str]) -> list[list[int] | None]:
         # The model adds the first space, but not to an empty text.
