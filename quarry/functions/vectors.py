@@ -34,6 +34,18 @@ def vector_dot(x: Column | str, w: Column | Sequence[float]) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v)
 
 
+def sparse_vector(entries: Column, size: int) -> Column:
+    """A vector of ``size`` numbers that holds only those that aren't 0:
+    ``entries`` is an array of (at, value) with 0-based positions."""
+    return F.struct(F.lit(size).alias("size"), entries.alias("entries"))
+
+
+def sparse_dot(x: Column, w: Sequence[float]) -> Column:
+    """x . w for a sparse vector x."""
+    weights = lit_vector(w)
+    return F.aggregate(x["entries"], F.lit(0.0), lambda total, e: total + e["value"] * F.get(weights, e["at"]))
+
+
 def vector_scale_add(a: float, x: Column | str, y: Column | str) -> Column:
     """a * x + y, element-wise."""
     return F.zip_with(col_(x), col_(y), lambda u, v: F.lit(float(a)) * u + v)

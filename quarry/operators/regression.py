@@ -30,6 +30,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import add_intercept, features_from_columns, lit_vector, vector_dot
+from quarry.operators.linear_model import DivergenceError, LinearModel
+from quarry.operators.moments import co_moments
 from quarry.operators.scan import with_positions
 
 
@@ -44,10 +47,6 @@ class TrainingDataError(ValueError):
     """Training rows that cannot be used: unmatched, repeated, NULL or ragged."""
 
 
-class DivergenceError(ArithmeticError):
-    """Weights became infinite or NaN."""
-
-
 # ------------------------------------------------------------- alignment
 
 def align_rows(features: DataFrame, labels: DataFrame, key: str, feature_cols: Sequence[str],
@@ -103,22 +102,7 @@ def table_shape(features: DataFrame, labels: DataFrame, key: str) -> DataFrame:
         labels.agg(F.count(F.lit(1))).scalar().alias("n_labels"))
 
 
-# ---------------------------------------------------------- predictions
-
-def predict(df: DataFrame, weights: Sequence[float], features: str = "features", out: str = "prediction",
-            fit_intercept: bool = False) -> DataFrame:
-    """Add x.w (or [1, x].w with ``fit_intercept``, the first weight being
-    the bias); NULL when a feature is NULL."""
-    x = add_intercept(features) if fit_intercept else F.col(features)
-    return df.withColumn(out, vector_dot(x, weights))
-
-
-def errors(df: DataFrame, weights: Sequence[float], fit_intercept: bool = False) -> DataFrame:
-    """One row: n, mse and mae of the model over the rows (NULL if none)."""
-    pred = predict(df, weights, fit_intercept=fit_intercept)
-    r = F.col("label") - F.col("prediction")
-    return pred.agg(F.count(F.lit(1)).alias("n"), F.avg(r * r).alias("mse"), F.avg(F.abs(r)).alias("mae"))
-
+# ------------------------------------------------------------- gradient
 
 def mse_gradient(df: DataFrame, weights: Sequence[float]) -> DataFrame:
     """(feature_idx, gradient): the gradient (2/n) X'(Xw - y) of the mean
@@ -144,8 +128,20 @@ def weights_frame(spark, weights: Sequence[float], name: str = "weight") -> Data
 
 # ------------------------------------------------------ batch descent
 
-def normal_equations(df: DataFrame, d: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """n, G = X'X and b = X'y in one distributed aggregation; fails on
+class NormalEquations(NamedTuple):
+    """What descent needs of the training rows: their number n, G = X'X and
+    b = X'y. Rows can be taken out again without reading the rest."""
+
+    n: int
+    g: np.ndarray
+    b: np.ndarray
+
+    def without(self, part: NormalEquations) -> NormalEquations:
+        return NormalEquations(self.n - part.n, self.g - part.g, self.b - part.b)
+
+
+def normal_equations_by(df: DataFrame, d: int, *by: Column) -> dict[tuple, NormalEquations]:
+    """The normal equations of each group of rows, in one aggregation; fails on
     NULLs or rows whose feature count is not d."""
     x = [F.try_element_at("features", F.lit(i + 1)) for i in range(d)]
     y = F.col("label")
@@ -154,17 +150,24 @@ def normal_equations(df: DataFrame, d: int) -> tuple[int, np.ndarray, np.ndarray
             F.count_if((F.size("features") != d) | F.exists("features", lambda v: v.isNull()) | y.isNull()).alias("bad")]
     aggs += [F.sum(x[i] * x[j]).alias(f"g{i}_{j}") for i, j in pairs]
     aggs += [F.sum(x[i] * y).alias(f"b{i}") for i in range(d)]
-    row = df.select("features", "label").agg(*aggs).first()
-    if row["bad"]:
-        raise TrainingDataError(f"{row['bad']} rows with NULLs or not {d} features")
-    n = int(row["n"])
-    if n == 0:
+    found = {}
+    for row in df.groupBy(*by).agg(*aggs).collect():
+        if row["bad"]:
+            raise TrainingDataError(f"{row['bad']} rows with NULLs or not {d} features")
+        if row["n"]:
+            g = np.zeros((d, d))
+            for i, j in pairs:
+                g[i, j] = g[j, i] = row[f"g{i}_{j}"]
+            found[tuple(row)[:len(by)]] = NormalEquations(row["n"], g, np.array([row[f"b{i}"] for i in range(d)], dtype=float))
+    return found
+
+
+def normal_equations(df: DataFrame, d: int) -> NormalEquations:
+    """The normal equations of all rows."""
+    found = normal_equations_by(df, d)
+    if not found:
         raise TrainingDataError("no training rows")
-    g = np.zeros((d, d))
-    for i, j in pairs:
-        g[i, j] = g[j, i] = row[f"g{i}_{j}"]
-    b = np.array([row[f"b{i}"] for i in range(d)], dtype=float)
-    return n, g, b
+    return found[()]
 
 
 def descend(n: int, g: np.ndarray, b: np.ndarray, learning_rate: float, n_steps: int,
@@ -180,11 +183,27 @@ def descend(n: int, g: np.ndarray, b: np.ndarray, learning_rate: float, n_steps:
     return w
 
 
-def fit_gd(df: DataFrame, d: int, learning_rate: float = 0.01, n_steps: int = 10_000) -> np.ndarray:
-    """Least-squares weights (no intercept) by full-batch gradient descent
+def fit_gd(df: DataFrame, d: int, learning_rate: float = 0.01, n_steps: int = 10_000) -> LinearModel:
+    """A least-squares model without intercept by full-batch gradient descent
     from all ones."""
-    n, g, b = normal_equations(df, d)
-    return descend(n, g, b, learning_rate, n_steps)
+    return LinearModel(descend(*normal_equations(df, d), learning_rate, n_steps))
+
+
+def fit_rescaled_gd(df: DataFrame, features: Sequence[str], label: str, learning_rate: float = 0.01,
+                    n_steps: int = 10_000) -> LinearModel:
+    """A model with intercept by full-batch gradient descent from all ones on
+    features rescaled to mean 0 and deviation 1 (constant ones to 0).
+
+    The rescaled features' normal equations follow from the co-moments of the
+    plain ones, so the rows are read once."""
+    n, means, covariances = co_moments(df, [*features, label])
+    if n == 0:
+        raise TrainingDataError("no training rows")
+    deviations = np.sqrt(np.diag(covariances))[:-1]
+    scale = np.divide(1.0, deviations, out=np.zeros_like(deviations), where=deviations > 0)
+    g, b = np.eye(len(means)), np.append(means[-1], covariances[:-1, -1] * scale)
+    g[1:, 1:] = covariances[:-1, :-1] * np.outer(scale, scale)
+    return LinearModel(descend(1, g, b, learning_rate, n_steps), True, features, means[:-1], deviations)
 
 
 def least_squares(df: DataFrame, d: int) -> np.ndarray:

@@ -16,16 +16,18 @@ as views (DuckDB dialect); the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.strings import WHITESPACE, decimal_from_stripped, field_from_end, strip_whitespace
+from quarry.operators.field_profile import profile_fields
 from quarry.operators.moments import cumulative_moments, merge_means, merge_moments, moment_aggs, partial_moments
 from quarry.operators.ranking import head_rows, tail_rows, top_k
+from quarry.operators.regression import fit_rescaled_gd
 from quarry.operators.upsert import latest_per_key, merge_delivery
 from quarry.session import run_path, source_version, work_path
 from quarry.sources.listings import (
-    N_FIELDS, kept_records, parse_declared, parse_records, parse_unquoted, quarantined_records,
+    LISTING_FIELDS, N_FIELDS, kept_records, parse_declared, parse_records, parse_unquoted, quarantined_records, record_fields,
 )
 from quarry.sources.tables import read_table, sink_parquet, spread, table_path
 
@@ -241,6 +243,37 @@ def price_moments_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.groupBy("neighbourhood_group", "room_type").agg(*moment_aggs("price"))
 
 
+def listing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each field of the exports with the type that all of its values fit, how
+    often it is filled and its number of distinct values."""
+    records = record_fields(listing_lines(spark, data_dir))
+    header = F.array(*[F.lit(name) for name in LISTING_FIELDS])
+    return profile_fields(records.filter(F.col("fields") != header), "fields", LISTING_FIELDS)
+
+
+PRICE_DRIVERS = ["minimum_nights", "number_of_reviews", "reviews_per_month", "calculated_host_listings_count", "availability_365"]
+
+
+def listing_price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each numeric field moves the price: the weights of a linear
+    model over rescaled fields, whose intercept is the mean price. Records
+    where the price or a field is not a finite number are left out; no reviews
+    per month counts as 0. The model is stored."""
+    fields = record_fields(listing_lines(spark, data_dir))
+
+    def number(name: str) -> Column:
+        text = F.get("fields", F.lit(LISTING_FIELDS.index(name)))
+        return decimal_from_stripped(F.when(text == "", "0").otherwise(text) if name == "reviews_per_month" else text)
+
+    rows = fields.select(*[number(name).alias(name) for name in [*PRICE_DRIVERS, "price"]])
+    for name in rows.columns:
+        rows = rows.filter(F.abs(name) < float("inf"))  # NaN counts as larger
+    model = fit_rescaled_gd(rows, PRICE_DRIVERS, "price", 0.01, 10_000)
+    model.save(spark, run_path(spark, "price_model"))
+    terms = [("intercept", model.weights[0], None, None), *zip(model.terms, model.weights[1:], model.means, model.deviations)]
+    return spark.createDataFrame(terms, "term string, weight double, mean double, deviation double")
+
+
 # ---------------------------------------------------------------- lines
 
 def listing_lines_per_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.strings import parse_decimal
+from quarry.functions.vectors import features_from_columns
+from quarry.operators.cross_validation import cross_validate
+from quarry.operators.linear_model import LinearModel, errors, predict
 from quarry.operators.regression import (
-    TrainingDataError, align_by_position, errors, fit_gd, fit_sgd, generate_regression, least_squares, mae_by_epoch, mse_gradient, predict,
+    TrainingDataError, align_by_position, fit_gd, fit_sgd, generate_regression, least_squares, mae_by_epoch, mse_gradient,
     split_column, table_shape, training_rows, weights_frame,
 )
-from quarry.functions.vectors import features_from_columns
 from quarry.operators.scan import with_positions
 from quarry.session import run_path
 from quarry.sources.tables import read_table
@@ -95,7 +98,7 @@ FROM training
 def predict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions x.w of the given model for every feature row."""
     rows = feature_rows(spark, data_dir).select(KEY, features_from_columns(*FEATURES).alias("features"))
-    return predict(rows, GIVEN_WEIGHTS).select(KEY, "prediction")
+    return predict(rows, LinearModel(GIVEN_WEIGHTS)).select(KEY, "prediction")
 
 
 PREDICT_ROWS_SQL = "SELECT row_no, 1.0 * x1 - 0.5 * x2 + 0.25 * x3 + 2.0 * x4 + 0.0 * x5 AS prediction FROM feature_rows"
@@ -104,7 +107,7 @@ PREDICT_ROWS_SQL = "SELECT row_no, 1.0 * x1 - 0.5 * x2 + 0.25 * x3 + 2.0 * x4 +
 def predict_with_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions [1, x].w of the given model whose first weight is a bias."""
     rows = feature_rows(spark, data_dir).select(KEY, features_from_columns(*FEATURES).alias("features"))
-    return predict(rows, GIVEN_WEIGHTS_WITH_BIAS, fit_intercept=True).select(KEY, "prediction")
+    return predict(rows, LinearModel(GIVEN_WEIGHTS_WITH_BIAS, has_intercept=True)).select(KEY, "prediction")
 
 
 PREDICT_WITH_INTERCEPT_SQL = ("SELECT row_no, 0.5 + 1.0 * x1 - 0.5 * x2 + 0.25 * x3 + 2.0 * x4 + 0.0 * x5 AS prediction "
@@ -113,7 +116,7 @@ PREDICT_WITH_INTERCEPT_SQL = ("SELECT row_no, 0.5 + 1.0 * x1 - 0.5 * x2 + 0.25 *
 
 def regression_errors_at_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, mse and mae of the given model over the training rows."""
-    return errors(training(spark, data_dir), GIVEN_WEIGHTS)
+    return errors(training(spark, data_dir), LinearModel(GIVEN_WEIGHTS))
 
 
 REGRESSION_ERRORS_AT_WEIGHTS_SQL = f"""WITH {_TRAINING_SQL},
@@ -143,7 +146,7 @@ def least_squares_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_gd_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights after 10,000 full-batch gradient steps at rate 0.01 from ones."""
-    return weights_frame(spark, fit_gd(training(spark, data_dir), N_FEATURES, 0.01, 10_000))
+    return weights_frame(spark, fit_gd(training(spark, data_dir), N_FEATURES, 0.01, 10_000).weights)
 
 
 def holdout_job(spark: SparkSession, data_dir: str, head_fraction: float = 0.1, train_ratio: float = 0.8,
@@ -155,9 +158,9 @@ def holdout_job(spark: SparkSession, data_dir: str, head_fraction: float = 0.1,
     n = rows.count()
     split = rows.withColumn("split", split_column(F.col("pos"), n, train_ratio, head_fraction)).filter(
         F.col("split").isNotNull())
-    w = fit_gd(split.filter(F.col("split") == "train"), N_FEATURES, learning_rate, n_steps)
+    model = fit_gd(split.filter(F.col("split") == "train"), N_FEATURES, learning_rate, n_steps)
     path = run_path(spark, "holdout_predictions")
-    predict(split, list(w)).select(KEY, "split", "prediction", "label").write.mode("overwrite").partitionBy(
+    predict(split, model).select(KEY, "split", "prediction", "label").write.mode("overwrite").partitionBy(
         "split").parquet(path)
     stored = spark.read.parquet(path)
     r = F.col("label") - F.col("prediction")
@@ -202,7 +205,7 @@ def fit_sgd_with_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     the final training mae."""
     rows, history = _sgd(spark, data_dir, fit_intercept=True)
     w = history[-1]
-    mae = errors(rows, list(w), fit_intercept=True).select("mae")
+    mae = errors(rows, LinearModel(w, has_intercept=True)).select("mae")
     return weights_frame(spark, w).withColumn("mae", mae.scalar())
 
 
@@ -217,7 +220,7 @@ def generate_regression_table(spark: SparkSession, data_dir: str, seed: int = GE
 def _numbers(lines: DataFrame) -> DataFrame:
     """(row_id, features): each line's numbers, rows numbered from 0 in
     line_id order. A field that is empty or not a number is NULL."""
-    fields = F.transform(F.split("line", ","), lambda f: F.btrim(f, F.lit(" \t\r\n")).try_cast("double"))
+    fields = F.transform(F.split("line", ","), parse_decimal)
     return with_positions(lines.select("line_id", fields.alias("features")), "line_id", out="row_id").select("row_id", "features")
 
 
@@ -233,3 +236,15 @@ def scan_matrix_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
         if side.filter(~numeric | (F.size("features") != width)).limit(1).count():
             raise TrainingDataError("a line has a missing, surplus or non-numeric field")
     return align_by_position(features, labels)
+
+
+N_FOLDS = 5
+
+
+def matrix_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validation of batch descent on the keyless exports: does
+    the model hold up on rows that it has not seen? The folds are ranges of
+    positions; every row's held-out prediction is written with its row_id."""
+    path = run_path(spark, "matrix_rows")
+    scan_matrix_by_position(spark, data_dir).write.parquet(path)
+    return cross_validate(spark.read.parquet(path), "row_id", N_FOLDS, run_path(spark, "held_out_predictions"))

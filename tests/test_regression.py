@@ -47,7 +47,7 @@ def test_toy_gradient_and_first_step(spark):
 
 
 def test_toy_converges_to_planted_weights(spark):
-    w = fit_gd(toy(spark), 3, 0.01, 100_000)
+    w = fit_gd(toy(spark), 3, 0.01, 100_000).weights
     assert np.max(np.abs(w - np.array([3.0, 2.0, 1.0]))) < 1e-9
 
 
