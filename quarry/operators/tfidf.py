@@ -24,10 +24,13 @@ size of the token array, known before exploding, so no window is needed.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_text, content_key, tokens_of
+from quarry.functions.vectors import lit_vector, sparse_vector
 
 # Fan-out of the salted join between term rows and the full document
 # frequency table: a token found in most documents spreads over this many
@@ -88,15 +91,16 @@ def vocabulary_map(docs: DataFrame, k: int = 100) -> Column:
     return vocab.agg(F.map_from_entries(F.collect_list(F.struct("token", "idf")))).scalar()
 
 
-def vocabulary_counts(docs: DataFrame, k: int = 100) -> DataFrame:
+def vocabulary_counts(docs: DataFrame, k: int = 100, vocabulary: Column | None = None) -> DataFrame:
     """(doc_id, doc_len, _vocab, counts): ``counts`` holds one struct (token,
     cnt) per vocabulary token of the document and ``_vocab`` is the
-    vocabulary map token -> idf.
+    vocabulary map token -> idf, that of the k most widespread tokens if none
+    is given.
 
     A document is one row, so its vocabulary counts are taken inside the row:
     its tokens are filtered against the vocabulary map and each distinct one
     is counted with array functions, so scoring needs no shuffle."""
-    rows = docs.withColumn("_vocab", vocabulary_map(docs, k)).select(
+    rows = docs.withColumn("_vocab", vocabulary_map(docs, k) if vocabulary is None else vocabulary).select(
         "doc_id", "doc_len", "_vocab",
         F.filter("tokens", lambda t: F.map_contains_key(F.col("_vocab"), t)).alias("_in"))
     counts = F.transform(
@@ -105,6 +109,17 @@ def vocabulary_counts(docs: DataFrame, k: int = 100) -> DataFrame:
     return rows.select("doc_id", "doc_len", "_vocab", counts.alias("counts"))
 
 
+def sparse_scores(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
+    """(doc_id, features): each document's tf_idf as a sparse vector over the
+    tokens of ``vocabulary`` (token -> idf), in its order."""
+    tokens = F.array(*[F.lit(t) for t in vocabulary])
+    idf = F.map_from_arrays(tokens, lit_vector(list(vocabulary.values())))
+    entries = F.transform("counts", lambda c: F.struct(
+        (F.array_position(tokens, c["token"]) - 1).cast("int").alias("at"),
+        (c["cnt"] / F.col("doc_len") * F.element_at("_vocab", c["token"])).alias("value")))
+    return vocabulary_counts(docs, vocabulary=idf).select("doc_id", sparse_vector(entries, len(vocabulary)).alias("features"))
+
+
 def _scored(counted: DataFrame, entry: str) -> DataFrame:
     tf = F.col(f"{entry}.cnt") / F.col("doc_len")
     idf = F.element_at(F.col("_vocab"), F.col(f"{entry}.token"))

@@ -17,10 +17,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import content_id, tokenize
+from quarry.operators.linear_model import load_model
 from quarry.operators.moments import moments_by_chunk
 from quarry.operators.ranking import top_k
+from quarry.operators.regression import split_column
+from quarry.operators.ridge import fit_ridge
+from quarry.operators.scan import with_positions
 from quarry.operators.tfidf import (
-    content_groups, document_frequency, documents, inverse_document_frequency, term_frequency,
+    content_groups, document_frequency, documents, inverse_document_frequency, sparse_scores, term_frequency,
     tf_idf, tf_idf_full, token_rows, top_terms_per_doc, top_vocabulary,
 )
 from quarry.session import run_path
@@ -313,3 +317,25 @@ def review_search(spark: SparkSession, data_dir: str, phrase: str = SEARCH_PHRAS
             matched += (F.col(f"n{i}") > 0).cast("int")
     hits = docs.select("doc_id", score.alias("score"), matched.alias("n_matched")).filter("n_matched > 0")
     return top_k(hits, [F.desc("score"), F.asc("doc_id")], k)
+
+# ---------------------------------------------------------------- rating
+
+def rating_from_terms(spark: SparkSession, data_dir: str, train_ratio: float = 0.8) -> DataFrame:
+    """How well the words of a review tell its rating: errors of a ridge
+    regression on TF-IDF scores, over the leading reviews that it was trained on
+    and over the rest, beside the error of always guessing the mean rating. The
+    model is stored, and the stored model predicts."""
+    rated = reviews(spark, data_dir).select(F.struct("review_id", "rating").alias("key"), "review")
+    docs = documents(rated, "review", "key")
+    vocabulary = {r["token"]: r["idf"] for r in top_vocabulary(inverse_document_frequency(docs), VOCABULARY_SIZE).collect()}
+    scored = sparse_scores(docs, vocabulary).select("doc_id.review_id", F.col("doc_id.rating").cast("double").alias("label"), "features")
+    rows = with_positions(scored.filter("label IS NOT NULL"), "review_id")
+    rows = rows.withColumn("split", split_column(F.col("pos"), rows.count(), train_ratio))
+    train = rows.filter(F.col("split") == "train")
+    path = run_path(spark, "rating_model")
+    fit_ridge(train, list(vocabulary)).save(spark, path)
+    miss = F.col("label") - load_model(spark, path).sparse_prediction(F.col("features"))
+    from_mean = F.col("label") - train.agg(F.avg("label")).scalar()
+    return rows.withColumn("miss", miss).withColumn("from_mean", from_mean).groupBy("split").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("miss") * F.col("miss")).alias("mse"), F.avg(F.abs("miss")).alias("mae"),
+        F.avg(F.col("from_mean") * F.col("from_mean")).alias("baseline_mse"))
