@@ -12,12 +12,12 @@ as views (DuckDB dialect); the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from quarry.operators.ranking import arg_max_single, leaders, top_k, top_k_per_group
-from quarry.operators.tags import explode_tags, rows_with_any_tag, tag_counts, top_tags
+from quarry.operators.tags import explode_tags, rows_with_any_tag, tag_array, tag_counts, top_tags
 from quarry.session import run_path
 from quarry.sources.csv import roundtrip_csv
 from quarry.sources.tables import create_table_as, load_table, read_table
@@ -364,3 +364,59 @@ pairs AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_artists
 SELECT tag_a, tag_b, n_artists, n_artists / (x.n + y.n - n_artists) AS overlap
 FROM pairs JOIN totals x ON tag_a = x.tag JOIN totals y ON tag_b = y.tag
 """
+
+# ------------------------------------------------------------- countries
+
+def _not_blank(country: str) -> Column:
+    return F.coalesce(F.trim(country) != "", F.lit(False))
+
+
+def fill_artist_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest country of artists for which neither source gives one, by
+    naive Bayes on the tags of artists with a single known country. Artists
+    whose tags no known artist carries are left out.
+
+    Each artist is scored against every country; the countries are a short list
+    that stays inside the artist's row."""
+    rows = artists(spark, data_dir).dropDuplicates(["mbid"]).select(
+        "mbid", F.trim("country_lastfm").alias("country"), F.array_distinct(tag_array("tags_lastfm", trim=True)).alias("tags"),
+        (_not_blank("country_lastfm") & ~F.contains("country_lastfm", F.lit(";"))).alias("known"),
+        (~_not_blank("country_lastfm") & ~_not_blank("country_mb")).alias("missing"))
+    known = rows.filter("known")
+    counts = known.select("country", F.explode("tags").alias("tag")).groupBy("tag", "country").agg(F.count(F.lit(1)).alias("n"))
+    by_tag = counts.groupBy("tag").agg(F.collect_list(F.struct("country", F.ln(F.col("n") + 1).alias("gain"))).alias("gains"))
+    sizes = known.groupBy("country").agg(F.count(F.lit(1)).alias("artists")).join(
+        counts.groupBy("country").agg(F.sum("n").alias("tags")), "country", "left")
+    prior = F.ln(F.col("artists") / known.agg(F.count(F.lit(1))).scalar())
+    per_tag = F.ln(F.coalesce("tags", F.lit(0)) + by_tag.agg(F.count(F.lit(1))).scalar())
+    countries = sizes.agg(F.collect_list(F.struct("country", prior.alias("prior"), per_tag.alias("per_tag")))).scalar()
+
+    carried = rows.filter("missing").select("mbid", F.explode("tags").alias("tag")).join(by_tag, "tag")
+    gains = carried.select("mbid", F.inline("gains")).groupBy("mbid", "country").agg(F.sum("gain").alias("gain"))
+    scored = carried.groupBy("mbid").agg(F.count(F.lit(1)).alias("n_tags")).select("mbid", "n_tags", F.inline(countries))
+    scored = scored.join(gains, ["mbid", "country"], "left").select(
+        "mbid", "country", (F.col("prior") - F.col("n_tags") * F.col("per_tag") + F.coalesce("gain", F.lit(0.0))).alias("score"))
+    best = scored.groupBy("mbid").agg(F.min(F.struct((-F.round("score", 9)).alias("less"), "country", "score")).alias("best"),
+                                      F.collect_list("score").alias("scores"))
+    total = F.aggregate("scores", F.lit(0.0), lambda sum_, score: sum_ + F.exp(score - F.col("best.score")))
+    return best.select("mbid", "best.country", (1 / total).alias("probability"))
+
+
+FILL_ARTIST_COUNTRIES_SQL = """
+WITH a AS (SELECT mbid, any_value(trim(country_lastfm, ' ')) AS country, any_value(trim(country_mb, ' ')) AS other, any_value(tags_lastfm) AS tags
+           FROM artists GROUP BY mbid),
+t AS (SELECT DISTINCT mbid, country, other, trim(unnest(string_split(tags, ';')), ' ') AS tag FROM a),
+tagged AS (SELECT * FROM t WHERE tag <> ''),
+known AS (SELECT * FROM tagged WHERE country <> '' AND NOT contains(country, ';')),
+sizes AS (SELECT country, count(*) AS n_c FROM a WHERE country <> '' AND NOT contains(country, ';') GROUP BY country),
+n_ct AS (SELECT country, tag, count(*) AS n FROM known GROUP BY ALL),
+m AS (SELECT country, n_c, coalesce((SELECT sum(n) FROM n_ct WHERE n_ct.country = sizes.country), 0) AS m_c FROM sizes),
+missing AS (SELECT mbid, tag FROM tagged WHERE coalesce(country, '') = '' AND coalesce(other, '') = '' AND tag IN (SELECT tag FROM known)),
+scores AS (SELECT mbid, m.country, ln(any_value(n_c) / (SELECT sum(n_c) FROM sizes))
+                  + sum(ln((coalesce(n_ct.n, 0) + 1) / (m_c + (SELECT count(DISTINCT tag) FROM known)))) AS score
+           FROM missing CROSS JOIN m LEFT JOIN n_ct ON n_ct.country = m.country AND n_ct.tag = missing.tag GROUP BY mbid, m.country),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY mbid ORDER BY round(score, 9) DESC, country) AS place,
+                  exp(score - max(score) OVER (PARTITION BY mbid)) AS weight FROM scores)
+SELECT mbid, min(country) FILTER (WHERE place = 1) AS country, sum(weight) FILTER (WHERE place = 1) / sum(weight) AS probability
+FROM ranked GROUP BY mbid
+"""

@@ -21,7 +21,7 @@ from quarry.operators.linear_model import load_model
 from quarry.operators.moments import moments_by_chunk
 from quarry.operators.ranking import top_k
 from quarry.operators.regression import split_column
-from quarry.operators.ridge import fit_ridge
+from quarry.operators.ridge import fit_ridge, fit_wide_ridge
 from quarry.operators.scan import with_positions
 from quarry.operators.tfidf import (
     content_groups, document_frequency, documents, inverse_document_frequency, sparse_scores, term_frequency,
@@ -339,3 +339,57 @@ def rating_from_terms(spark: SparkSession, data_dir: str, train_ratio: float = 0
     return rows.withColumn("miss", miss).withColumn("from_mean", from_mean).groupBy("split").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.col("miss") * F.col("miss")).alias("mse"), F.avg(F.abs("miss")).alias("mae"),
         F.avg(F.col("from_mean") * F.col("from_mean")).alias("baseline_mse"))
+
+
+def word_rating_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each word raises or lowers the rating: the weights of a ridge
+    regression on the TF-IDF scores of all words, rare ones included, with the
+    number of rated reviews that hold it. The row without a token holds the
+    intercept and the number of all rated reviews."""
+    rated = reviews(spark, data_dir).select(F.struct("review_id", "rating").alias("key"), "review")
+    docs = documents(rated, "review", "key")
+    scores = tf_idf_full(docs).select("doc_id.*", F.col("token").alias("term"), F.col("tf_idf").alias("value"))
+    scores = sink_parquet(scores, run_path(spark, "rating_terms"))
+    entries = scores.filter("rating IS NOT NULL").select(F.col("review_id").alias("row"), "term", "value")
+    labels = scores.filter("rating IS NOT NULL").groupBy(F.col("review_id").alias("row")).agg(F.first("rating").cast("double").alias("label"))
+    labels = sink_parquet(labels, run_path(spark, "rating_labels"))
+    weights, intercept = fit_wide_ridge(entries, labels)
+    held = scores.groupBy("term").agg(F.count("rating").alias("n_reviews"))
+    words = held.join(weights, "term", "left").select(F.col("term").alias("token"), "n_reviews", F.coalesce("weight", F.lit(0.0)).alias("weight"))
+    return words.unionByName(labels.agg(F.count(F.lit(1)).alias("n_reviews")).select(
+        F.lit(None).cast("string").alias("token"), "n_reviews", F.lit(intercept).alias("weight")))
+
+
+# --------------------------------------------------------------- phrases
+
+def review_phrases(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` pairs of neighbouring words that stand together more often than
+    chance explains, by their log-likelihood ratio. Reviews with equal words
+    are one document."""
+    texts = reviews(spark, data_dir).select(F.array_join(tokenize("review", drop_empty=True), " ").alias("text")).distinct()
+    tokens = texts.select(F.split("text", " ").alias("t"))
+    neighbours = F.arrays_zip(F.slice("t", F.lit(1), F.size("t") - 1).alias("token_a"), F.slice("t", F.lit(2), F.size("t") - 1).alias("token_b"))
+    pairs = sink_parquet(tokens.filter(F.size("t") > 1).select(F.inline(neighbours)).groupBy("token_a", "token_b").agg(
+        F.count(F.lit(1)).alias("n_pairs")), run_path(spark, "word_pairs"))
+    for side in ("a", "b"):
+        totals = pairs.groupBy(f"token_{side}").agg(F.sum("n_pairs").cast("double").alias(f"n_{side}"))
+        pairs = pairs.join(totals, f"token_{side}")
+    total = pairs.agg(F.sum("n_pairs").cast("double")).scalar()
+    pairs = pairs.withColumn("n", total)
+    both, n_a, n_b, n = (F.col(c) for c in ("n_pairs", "n_a", "n_b", "n"))
+    cells = [(both, n_a, n_b), (n_a - both, n_a, n - n_b), (n_b - both, n - n_a, n_b), (n - n_a - n_b + both, n - n_a, n - n_b)]
+    score = sum(F.when(seen > 0, 2 * seen * F.ln(seen * n / (row * column))).otherwise(0.0) for seen, row, column in cells)
+    found = pairs.filter(both * n > n_a * n_b).select("token_a", "token_b", "n_pairs", score.alias("score"))
+    return top_k(found, [F.round("score", 6).desc(), F.asc("token_a"), F.asc("token_b")], k)
+
+
+REVIEW_PHRASES_SQL = f"""WITH {_DOCS_SQL},
+texts AS (SELECT DISTINCT list_filter(tokens, lambda t: t <> '') AS t FROM toks),
+places AS (SELECT t, unnest(range(1, len(t))) AS i FROM texts),
+pairs AS (SELECT t[i] AS a, t[i + 1] AS b, count(*)::DOUBLE AS o FROM places GROUP BY ALL),
+sums AS (SELECT a, b, o, sum(o) OVER (PARTITION BY a) AS ra, sum(o) OVER (PARTITION BY b) AS cb, sum(o) OVER () AS n FROM pairs),
+cells AS (SELECT a, b, o, ra, cb, n, unnest([[o, ra, cb], [ra - o, ra, n - cb], [cb - o, n - ra, cb], [n - ra - cb + o, n - ra, n - cb]]) AS c
+          FROM sums WHERE o * n > ra * cb)
+SELECT a AS token_a, b AS token_b, CAST(o AS BIGINT) AS n_pairs, 2 * sum(CASE WHEN c[1] > 0 THEN c[1] * ln(c[1] * n / (c[2] * c[3])) ELSE 0 END) AS score
+FROM cells GROUP BY a, b, o ORDER BY round(score, 6) DESC, a, b LIMIT 100
+"""

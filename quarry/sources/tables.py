@@ -59,31 +59,35 @@ def catalog_name(spark: SparkSession, name: str) -> str:
     return name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
 
 
-def _location_table(spark: SparkSession, name: str, path: str, columns: str | None = None) -> DataFrame:
-    """(Re)create catalog table ``name`` over the Parquet folder ``path``."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    cols = f"({columns}) " if columns else ""
-    spark.sql(f"CREATE TABLE {name} {cols}USING parquet LOCATION '{path}'")
+def _location_table(spark: SparkSession, name: str, path: str, schema: StructType) -> DataFrame:
+    """Make catalog table ``name`` hold the Parquet folder ``path``.
+
+    A table that has these columns already only changes its location, which is
+    one step in the catalog: whoever reads it meanwhile gets the old rows or the
+    new ones. Any other table is dropped and created anew."""
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == [(f.name, f.dataType.simpleString()) for f in schema.fields]:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
     return spark.table(name)
 
 
 def create_table_as(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Store a result as catalog table ``name`` whose data lives in ``path``,
-    replacing an earlier table and its data, and return the table. The data
-    is written first and the table defined over it, so a new session whose
-    catalog has forgotten the table can repeat the step."""
+    """Store a result as catalog table ``name`` and return the table. The data
+    goes to a new folder ``path``, so an earlier table stays readable until the
+    new one takes its place, and a new session whose catalog has forgotten the
+    table can repeat the step."""
     spark = df.sparkSession
-    name = catalog_name(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return _location_table(spark, name, path)
+    df.write.parquet(path)
+    return _location_table(spark, catalog_name(spark, name), path, spark.read.parquet(path).schema)
 
 
 def load_table(spark: SparkSession, df: DataFrame, name: str, schema: StructType, path: str) -> DataFrame:
-    """Drop catalog table ``name`` if present and recreate it with a declared
-    schema over ``path``, filled with the rows of ``df`` (cast to the schema).
-    Repeating it leaves the same rows."""
-    name = catalog_name(spark, name)
-    df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode(
-        "overwrite").parquet(path)
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    return _location_table(spark, name, path, cols)
+    """Replace catalog table ``name`` by one with a declared schema, filled with
+    the rows of ``df`` (cast to the schema) in the new folder ``path``. Repeating
+    it leaves the same rows."""
+    df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.parquet(path)
+    return _location_table(spark, catalog_name(spark, name), path, schema)

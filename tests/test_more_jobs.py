@@ -41,7 +41,8 @@ def test_csv_keeps_a_lone_nul_character(spark, scratch_dir):
 
 
 @pytest.mark.parametrize("job, sql", [
-    (artists.artist_tags_by_weight_rank, artists.ARTIST_TAGS_BY_WEIGHT_RANK_SQL), (artists.related_tags, artists.RELATED_TAGS_SQL)])
+    (artists.artist_tags_by_weight_rank, artists.ARTIST_TAGS_BY_WEIGHT_RANK_SQL), (artists.related_tags, artists.RELATED_TAGS_SQL),
+    (artists.fill_artist_countries, artists.FILL_ARTIST_COUNTRIES_SQL), (reviews.review_phrases, reviews.REVIEW_PHRASES_SQL)])
 def test_tag_jobs_match_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001).collect(), duck(sf001, sql))
 

@@ -5,7 +5,7 @@ import pytest
 
 from conftest import duck
 from quarry.operators.regression import TrainingDataError
-from quarry.operators.ridge import fit_ridge
+from quarry.operators.ridge import fit_ridge, fit_wide_ridge
 from quarry.plans import reviews
 
 
@@ -29,7 +29,26 @@ def test_matches_a_dense_solution(spark, data_root, folder):
             (len(miss[part]), np.mean(miss[part] ** 2), np.mean(np.abs(miss[part])), np.mean((y[part] - y[:cut].mean()) ** 2)), rel=1e-9)
 
 
+def test_word_weights_match_a_dense_solution(spark, sf001):
+    scores = duck(sf001, reviews.TFIDF_FULL_VOCABULARY_SQL)
+    rated = duck(sf001, "SELECT review_id, rating FROM reviews WHERE review IS NOT NULL AND rating IS NOT NULL")
+    at, tokens = {r[0]: i for i, r in enumerate(rated)}, {t: i for i, t in enumerate(sorted({s[1] for s in scores}))}
+    x, y, held = np.zeros((len(rated), len(tokens))), np.array([r[1] for r in rated], dtype=float), np.zeros(len(tokens), int)
+    for doc_id, token, _, _, score in scores:
+        if doc_id in at:
+            x[at[doc_id], tokens[token]] = score
+            held[tokens[token]] += 1
+    centred = x - x.mean(axis=0)
+    w = np.linalg.solve(centred.T @ centred + np.eye(len(tokens)), centred.T @ (y - y.mean()))
+    got = {r.token: r for r in reviews.word_rating_weights(spark, sf001).collect()}
+    assert got[None].n_reviews == len(rated) and got.pop(None).weight == pytest.approx(y.mean() - x.mean(axis=0) @ w, abs=2e-4)
+    assert got.keys() == tokens.keys() and all(got[t].n_reviews == held[i] for t, i in tokens.items())
+    assert max(abs(got[t].weight - w[i]) for t, i in tokens.items()) < 2e-4 < np.abs(w).max()
+
+
 def test_no_rows_fail(spark):
     rows = spark.createDataFrame([], "label double, features struct<size: int, entries: array<struct<at: int, value: double>>>")
     with pytest.raises(TrainingDataError):
         fit_ridge(rows, ["a"])
+    with pytest.raises(TrainingDataError):
+        fit_wide_ridge(spark.createDataFrame([], "row long, term string, value double"), spark.createDataFrame([], "row long, label double"))

@@ -1,5 +1,7 @@
 """Readers and small helpers that the jobs build on."""
 
+import threading
+
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import vector_scale_add
@@ -46,3 +48,29 @@ def test_vector_scale_add(spark):
     df = spark.createDataFrame([([1.0, 2.0], [10.0, 20.0])], "x array<double>, y array<double>")
     assert df.select(vector_scale_add(0.5, "x", "y").alias("z")).first().z == [10.5, 21.0]
     assert df.select(F.size("x")).first()[0] == 2
+
+
+def test_readers_never_miss_a_table_that_is_reloaded(spark, scratch_dir):
+    from quarry.sources.tables import load_table
+
+    old, new = spark.range(10), spark.range(20)
+    load_table(spark, old, "reloaded_test", old.schema, f"{scratch_dir}/0")
+    seen, failed, done = set(), [], threading.Event()
+
+    def read():
+        while not done.is_set():
+            try:
+                seen.add(spark.table("reloaded_test").count())
+            except Exception as error:
+                failed.append(error)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for turn in range(1, 13):
+        load_table(spark, new if turn % 2 else old, "reloaded_test", old.schema, f"{scratch_dir}/{turn}")
+    done.set()
+    reader.join()
+    assert not failed and seen <= {10, 20} and spark.table("reloaded_test").count() == 10
+    # Other columns replace the table as a whole.
+    wider = new.selectExpr("id", "'x' AS name")
+    assert load_table(spark, wider, "reloaded_test", wider.schema, f"{scratch_dir}/wider").columns == ["id", "name"]
