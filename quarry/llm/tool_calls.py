@@ -56,9 +56,16 @@ def schema_errors(value: Any, schema: dict, at: str = "$") -> Iterator[str]:
             yield f"{at}: out of range"
 
 
+def writable(text: str) -> str:
+    """``text`` with halves of split characters, which UTF-8 cannot hold, as JSON
+    escapes."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical(value: Any) -> str:
-    """JSON with sorted keys and no optional white space."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no optional white space. Numbers that JSON
+    lacks raise ValueError."""
+    return writable(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
 
 
 def _references(value: Any) -> Iterator[str]:
@@ -84,7 +91,7 @@ def check_arguments(tool: Column, arguments: Column, schemas: dict[str, dict]) -
         for name, text in zip(tools, texts):
             try:
                 value = json.loads(text or "")
-                needs = sorted(set(_references(value)))
+                needs = sorted(set(map(writable, _references(value))))
                 plain = canonical(value)
             except (ValueError, RecursionError):
                 rows.append((None, "arguments are not JSON", []))
@@ -92,7 +99,8 @@ def check_arguments(tool: Column, arguments: Column, schemas: dict[str, dict]) -
             if name not in schemas:
                 rows.append((plain, "unknown tool", needs))
             else:
-                rows.append((plain, next(schema_errors(value, schemas[name]), None), needs))
+                error = next(schema_errors(value, schemas[name]), None)
+                rows.append((plain, error and writable(error), needs))
         return pd.DataFrame(rows, columns=["arguments", "error", "needs"])
 
     return run(tool, arguments)

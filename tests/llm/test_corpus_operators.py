@@ -248,3 +248,14 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     assert len(found) == len(rows)
 
 
+def test_broken_characters_and_numbers_in_arguments(spark):
+    # Made-up arguments: half of an emoji, as in cut text, and numbers that JSON lacks.
+    texts = ['{"q": "cut \\ud83d"}', '{"\\ud83d": 1}', '{"q": {"$result": "\\ud83d"}}', '{"q": NaN}', '{"q": 1e999}', '{"q": "\\ud83d\\ude00"}']
+    rows = [(1, i, "assistant", "", f"c{i}", "find", text) for i, text in enumerate(texts)] + [(1, i, "tool", "", f"c{i}", "find", None) for i in range(6)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string")
+    schemas = {"find": {"type": "object", "properties": {"q": {}}, "additionalProperties": False}}
+    found = {r.call_id: r for r in tool_calls.format_conversations(frame, schemas).filter("kind = 'call'").collect()}
+    arguments = [json.loads(found[f"c{i}"].json)["call"].get("arguments") for i in range(6)]
+    assert arguments[0] == '{"q":"cut \\ud83d"}' and json.loads(arguments[0]) == json.loads(texts[0]) and arguments[5] == '{"q":"😀"}'
+    assert [found[f"c{i}"].error for i in range(6)] == [
+        None, "$.\\ud83d: unknown", "unresolved reference", "arguments are not JSON", "arguments are not JSON", None]
