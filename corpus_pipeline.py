@@ -21,7 +21,8 @@ LEAST_SCORE = 0.2  # a text further than this from every language is no prose
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; all, if none
-    is labelled."""
+    is labelled. NULL, empty and wordless texts have no language and go; repeated
+    rows are judged alike."""
     profiles = language_id.learn_profiles(docs)
     if not profiles:
         return docs
@@ -30,26 +31,34 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines out of documents that repeat, exactly or nearly, elsewhere."""
+    """Take lines out of documents that repeat, exactly or nearly, elsewhere.
+    Every row stays, also one whose text is NULL, empty or used up."""
     cleaned = fuzzy_lines.dedup_lines(docs).drop("n_removed")
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of
-    near-duplicates. Rows without an id cannot be told apart and stay."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_distance=2)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    near-duplicates. Rows are told apart by themselves, not by their ids: of
+    repeated rows one stays, and so does a unique text whose id occurs twice.
+    NULL, empty and blank texts are near-duplicates of each other."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows, doc_id="_row", shingle=3, max_distance=2).withColumnRenamed("doc_id", "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that repeat no benchmark item."""
+    """Keep documents that repeat no benchmark item, NULL and empty texts among
+    them; repeated rows are judged alike."""
     marked = decontamination.with_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"), out="_items")
     return marked.filter(F.size("_items") == 0).drop("_items")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document that is left."""
+    """Token ids of every document that is left: NULL for a NULL text, none for
+    an empty one."""
     definition = byte_bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return docs.select("doc_id", "lang", "source", byte_bpe.token_ids(F.col("text"), definition).alias("ids"))
 
