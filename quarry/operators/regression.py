@@ -6,7 +6,8 @@ Batch gradient descent
     with G = X'X and b = X'y. One distributed aggregation yields n, G and b,
     which is all the work that grows with the data; the fixed number of steps
     then costs O(d^2) each on the driver and gives the same iterates up to
-    rounding. Errors are measured from residuals in Spark, never derived from
+    rounding. Rows with more than MOST_SUMMED features are read in every step
+    instead. Errors are measured from residuals in Spark, never derived from
     G, which would cancel badly near the optimum.
 
 Sequential stochastic gradient descent
@@ -15,11 +16,11 @@ Sequential stochastic gradient descent
     Rows are range-partitioned by the order key into contiguous shards, each
     shard is sorted and reduced on an executor to one map (A, c) (a pairwise
     tree of batched d x d products in NumPy), and the maps compose in shard
-    order into the map of one whole epoch. As every epoch visits the rows in
-    the same order, the epochs reuse it. The result is that of the strictly
+    order, again on executors, into the map of one whole epoch. As every epoch
+    visits the rows in the same order, the epochs reuse it. The result is that of the strictly
     sequential loop, up to rounding, whatever the number of shards. Costs:
-    O(n d^3) flops on executors and O(shards d^3) on the driver, suited to up
-    to a few hundred features.
+    O(n d^3) flops on executors, suited to up to a few hundred features. The
+    driver receives one map.
 
 Row positions
     Splits "by position" use 0-based positions in key order, assigned with
@@ -34,6 +35,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,11 @@ from quarry.operators.moments import co_moments
 from quarry.operators.scan import with_positions
 
 
+MOST_SUMMED = 64  # features up to which descent sums up X'X first
+WIDE_ROWS = 256  # wide rows that a task multiplies at once
+MAPS_AT_ONCE = 16  # neighbouring shards' maps that one task composes
+
+
 class TrainingDataError(ValueError):
     """Training rows that cannot be used: unmatched, repeated, NULL or ragged."""
 
@@ -183,9 +190,42 @@ def descend(n: int, g: np.ndarray, b: np.ndarray, learning_rate: float, n_steps:
     return w
 
 
+def descend_over_rows(df: DataFrame, d: int, learning_rate: float, n_steps: int) -> np.ndarray:
+    """The same steps for wide rows, whose X'X would outgrow them: each task
+    sums the gradient over its rows, and Spark adds the tasks' gradients."""
+    rows = df.select("features", F.col("label").cast("double").alias("label"))
+    wrong = F.col("label").isNull() | F.coalesce(F.size("features") != d, F.lit(True)) | F.exists("features", lambda v: v.isNull())
+    n, bad = rows.agg(F.count(F.lit(1)), F.count_if(wrong)).first()
+    if bad or not n:
+        raise TrainingDataError(f"{bad} rows with NULLs or not {d} features" if bad else "no training rows")
+
+    def gradient(w: np.ndarray) -> np.ndarray:
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros(d)
+            for batch in batches:
+                for start in range(0, len(batch), WIDE_ROWS):
+                    part = batch.iloc[start:start + WIDE_ROWS]
+                    x = np.stack(part["features"].to_numpy())
+                    total += x.T @ (x @ w - part["label"].to_numpy())
+            yield pd.DataFrame({"at": np.arange(d), "g": total})
+
+        sums = rows.mapInPandas(run, "at int, g double").groupBy("at").agg(F.sum("g").alias("g")).toPandas()
+        return sums.sort_values("at")["g"].to_numpy() * (2.0 / n)
+
+    w = np.ones(d)
+    for _ in range(n_steps):
+        w = w - learning_rate * gradient(w)
+        if not np.all(np.isfinite(w)):
+            raise DivergenceError("weights diverged; lower the learning rate")
+    return w
+
+
 def fit_gd(df: DataFrame, d: int, learning_rate: float = 0.01, n_steps: int = 10_000) -> LinearModel:
     """A least-squares model without intercept by full-batch gradient descent
-    from all ones."""
+    from all ones. ``df`` should be stored: with more than ``MOST_SUMMED``
+    features every step reads it."""
+    if d > MOST_SUMMED:
+        return LinearModel(descend_over_rows(df, d, learning_rate, n_steps))
     return LinearModel(descend(*normal_equations(df, d), learning_rate, n_steps))
 
 
@@ -238,14 +278,12 @@ def compose_in_order(a: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return a[0], c[0]
 
 
-def _shard_map_fn(rate: float, d: int, key: str):
+def _shard_map_fn(rate: float, d: int):
     def shard_map(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc_a, acc_c, first, n = np.eye(d), np.zeros(d), None, 0
+        acc_a, acc_c, n = np.eye(d), np.zeros(d), 0
         for pdf in batches:
             if pdf.empty:
                 continue
-            if first is None:
-                first = int(pdf[key].iloc[0])
             x = np.stack(pdf["features"].to_numpy()).astype(float)
             y = pdf["label"].to_numpy(dtype=float)
             a, c = compose_in_order(*_row_maps(x, y, rate))
@@ -253,28 +291,35 @@ def _shard_map_fn(rate: float, d: int, key: str):
             acc_a = a @ acc_a
             n += len(pdf)
         if n:
-            yield pd.DataFrame({"first_key": [first], "n": [n], "a": [acc_a.ravel()], "c": [acc_c]})
+            yield pd.DataFrame({"shard": [TaskContext.get().partitionId()], "n": [n], "a": [acc_a.ravel()], "c": [acc_c]})
     return shard_map
 
 
+def _compose_neighbours(maps: pd.DataFrame) -> pd.DataFrame:
+    maps = maps.sort_values("shard")
+    d = len(maps["c"].iloc[0])
+    a, c = compose_in_order(np.stack(maps["a"].to_numpy()).reshape(-1, d, d), np.stack(maps["c"].to_numpy()))
+    return pd.DataFrame({"shard": [maps["shard"].iloc[0] // MAPS_AT_ONCE], "n": [maps["n"].sum()], "a": [a.ravel()], "c": [c]})
+
+
 def sgd_epoch_map(df: DataFrame, key: str, d: int, learning_rate: float,
                   n_shards: int | None = None) -> tuple[np.ndarray, np.ndarray, int]:
     """The affine map (A, c) of one epoch over the rows in ``key`` order, and
-    the row count."""
+    the row count. Neighbouring shards' maps are composed in tasks, level by
+    level, until one is left."""
     spark = df.sparkSession
     n_shards = n_shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    schema = "shard long, n long, a array<double>, c array<double>"
     ranged = (df.select(key, "features", "label").repartitionByRange(n_shards, F.col(key))
               .sortWithinPartitions(key))
-    maps = ranged.mapInPandas(_shard_map_fn(learning_rate, d, key),
-                              "first_key long, n long, a array<double>, c array<double>")
-    shards = sorted(maps.collect(), key=lambda r: r["first_key"])
-    epoch_a, epoch_c, n = np.eye(d), np.zeros(d), 0
-    for s in shards:
-        a = np.asarray(s["a"]).reshape(d, d)
-        epoch_c = a @ epoch_c + np.asarray(s["c"])
-        epoch_a = a @ epoch_a
-        n += s["n"]
-    return epoch_a, epoch_c, n
+    maps = ranged.mapInPandas(_shard_map_fn(learning_rate, d), schema)
+    while n_shards > 1:
+        maps = maps.groupBy(F.floor(F.col("shard") / MAPS_AT_ONCE)).applyInPandas(_compose_neighbours, schema)
+        n_shards = -(-n_shards // MAPS_AT_ONCE)
+    epoch = maps.first()
+    if epoch is None:
+        return np.eye(d), np.zeros(d), 0
+    return np.asarray(epoch["a"]).reshape(d, d), np.asarray(epoch["c"]), epoch["n"]
 
 
 def fit_sgd(df: DataFrame, key: str, d: int, n_epochs: int = 100, learning_rate: float = 0.001,

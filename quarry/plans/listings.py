@@ -19,9 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.strings import WHITESPACE, decimal_from_stripped, field_from_end, strip_whitespace
+from quarry.functions.strings import WHITESPACE, decimal_from_stripped, field_from_end, parse_integer, strip_whitespace
 from quarry.operators.field_profile import profile_fields
 from quarry.operators.moments import cumulative_moments, merge_means, merge_moments, moment_aggs, partial_moments
+from quarry.operators.nearest import nearest_points
 from quarry.operators.ranking import head_rows, tail_rows, top_k
 from quarry.operators.regression import fit_rescaled_gd
 from quarry.operators.upsert import latest_per_key, merge_delivery
@@ -251,6 +252,28 @@ def listing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_fields(records.filter(F.col("fields") != header), "fields", LISTING_FIELDS)
 
 
+def suggest_listing_prices(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """A price for every current listing: the mean price of the ``k`` nearest
+    other listings of its room type that have one. It fills missing prices and
+    shows which listings are dear or cheap for their surroundings. Listings
+    without a valid place or room type are left out."""
+    def field(name: str) -> Column:
+        return F.get("fields", F.lit(LISTING_FIELDS.index(name)))
+
+    records = record_fields(listing_lines(spark, data_dir)).select(
+        parse_integer(field("id")).alias("listing_id"), "line_id", "loaded_at", field("room_type").alias("room_type"),
+        *[decimal_from_stripped(field(name)).alias(name) for name in ("latitude", "longitude", "price")])
+    current = latest_per_key(records.filter("listing_id IS NOT NULL"), "listing_id", ["loaded_at", "line_id"])
+    placed = current.filter("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND room_type <> ''")
+    price = F.when(F.abs("price") < float("inf"), F.col("price"))
+    listings = sink_parquet(placed.select("listing_id", "room_type", "latitude", "longitude", price.alias("price")), run_path(spark, "placed_listings"))
+    near = nearest_points(listings, listings.filter("price IS NOT NULL"), "listing_id", "room_type", ["price"], k)
+    found = near.groupBy("listing_id").agg(F.count(F.lit(1)).cast("int").alias("n_comparables"), F.avg("price").alias("suggested_price"),
+                                           F.max("metres").alias("farthest_m"))
+    return listings.join(found, "listing_id", "left").select(
+        "listing_id", "price", F.coalesce("n_comparables", F.lit(0)).alias("n_comparables"), "suggested_price", "farthest_m")
+
+
 PRICE_DRIVERS = ["minimum_nights", "number_of_reviews", "reviews_per_month", "calculated_host_listings_count", "availability_365"]
 
 

@@ -8,7 +8,7 @@ from conftest import duck
 from quarry.functions.vectors import sparse_vector
 from quarry.operators.cross_validation import cross_validate
 from quarry.operators.linear_model import DivergenceError, LinearModel, errors, load_model, predict
-from quarry.operators.regression import TrainingDataError
+from quarry.operators.regression import TrainingDataError, fit_gd, fit_sgd
 from quarry.plans import regression
 
 
@@ -70,3 +70,25 @@ def test_numbers_with_type_suffixes_are_refused(spark, scratch_dir):
     spark.createDataFrame([(1, "5\r"), (2, "6\r")], "line_id long, line string").write.parquet(f"{scratch_dir}/label_lines.parquet")
     with pytest.raises(TrainingDataError):
         regression.scan_matrix_by_position(spark, scratch_dir).collect()
+
+
+def test_wide_rows_train_like_a_loop(spark):
+    pick = np.random.default_rng(4)
+    x, y = pick.normal(size=(40, 5000)) / 50, pick.normal(size=40)
+    w = np.ones(5000)
+    for _ in range(5):
+        w = w - 0.01 * (2 / 40) * x.T @ (x @ w - y)
+    rows = table(spark, [(i, a.tolist(), float(b)) for i, (a, b) in enumerate(zip(x, y))])
+    assert np.allclose(fit_gd(rows, 5000, 0.01, 5).weights, w, rtol=1e-12)
+    with pytest.raises(TrainingDataError):
+        fit_gd(rows, 4999, 0.01, 1)
+
+
+def test_many_shards_compose_in_order(spark):
+    pick = np.random.default_rng(6)
+    x, y = pick.normal(size=(300, 3)), pick.normal(size=300)
+    w = np.ones(3)
+    for a, b in zip(x, y):
+        w = w - 0.05 * a * (a @ w - b)
+    rows = table(spark, [(i, a.tolist(), float(b)) for i, (a, b) in enumerate(zip(x, y))])
+    assert np.allclose(fit_sgd(rows, "row_id", 3, 1, 0.05, n_shards=40)[-1], w, rtol=1e-10)

@@ -9,6 +9,7 @@ import pytest
 from conftest import duck
 from listing_python import classify, records, split_fields, to_float, to_int
 from quarry.operators.field_profile import profile_fields
+from quarry.operators.nearest import nearest_points
 from quarry.plans import listings
 from quarry.sources.listings import HEADER, LISTING_FIELDS
 
@@ -62,3 +63,50 @@ def test_price_drivers_match_a_loop(spark, sf01):
     assert got["intercept"].weight == pytest.approx(y.mean()) and got["intercept"].mean is None
     for name, weight, mean, dev in zip(listings.PRICE_DRIVERS, w[1:], rows.mean(axis=0), deviation):
         assert (got[name].weight, got[name].mean, got[name].deviation) == pytest.approx((weight, mean, dev), rel=1e-7)
+
+
+def metres_between(a, b):
+    (lat, lon), (lat_b, lon_b) = np.radians(a), np.radians(b)
+    h = np.sin((lat_b - lat) / 2) ** 2 + np.cos(lat) * np.cos(lat_b) * np.sin((lon_b - lon) / 2) ** 2
+    return round(2 * 6_371_000 * float(np.arcsin(np.sqrt(min(h, 1.0)))), 3)
+
+
+def nearest(places, k):
+    """places: {id: (group, (latitude, longitude), value or None)}"""
+    found = {}
+    for i, (group, at, _) in places.items():
+        others = [(metres_between(at, b), j, value) for j, (g, b, value) in places.items() if g == group and j != i and value is not None]
+        found[i] = sorted(others)[:k]
+    return found
+
+
+def test_suggested_prices_match_all_distances(spark, sf001):
+    rows = duck(sf001, "SELECT line_id, source_file, loaded_at, line FROM listing_lines")
+    latest = {}
+    for r in records(rows):
+        f = [x.strip() for x in split_fields(r["text"])]
+        if classify(r)["reason"] is None and to_int(f[0]) is not None:
+            latest[to_int(f[0])] = max(latest.get(to_int(f[0]), ()), (r["loaded_at"], r["line_id"], f))
+    places = {}
+    for i, (_, _, f) in latest.items():
+        lat, lon, price = to_float(f[6]), to_float(f[7]), to_float(f[9])
+        if lat is not None and lon is not None and -90 <= lat <= 90 and -180 <= lon <= 180 and f[8]:
+            places[i] = (f[8], (lat, lon), price if price is not None and np.isfinite(price) else None)
+    got = {r.listing_id: r for r in listings.suggest_listing_prices(spark, sf001).collect()}
+    assert got.keys() == places.keys()
+    for i, near in nearest(places, 10).items():
+        assert (got[i].price, got[i].n_comparables) == (places[i][2], len(near))
+        assert got[i].suggested_price == pytest.approx(np.mean([v for *_, v in near])) and got[i].farthest_m == pytest.approx(near[-1][0], abs=0.0011)
+
+
+def test_nearest_points_anywhere_on_the_globe(spark):
+    pick = np.random.default_rng(7)
+    spots = [(90.0, 0.0), (-90.0, 10.0), (0.0, 180.0), (0.0, -180.0), (0.001, -179.999), (48.1, 11.5)]
+    at = [*spots * 4, *zip(pick.uniform(-90, 90, 60), pick.uniform(-180, 180, 60)), *zip(pick.normal(48.1, 0.01, 60), pick.normal(11.5, 0.01, 60))]
+    places = {i: ("ab"[i % 7 == 0], tuple(map(float, a)), float(i)) for i, a in enumerate(at)} | {999: ("alone", (1.0, 1.0), 1.0)}
+    rows = spark.createDataFrame([(i, g, *a, v) for i, (g, a, v) in places.items()], "id long, g string, latitude double, longitude double, x double")
+    found = {}
+    for r in nearest_points(rows, rows, "id", "g", ["x"], 3).collect():
+        found.setdefault(r.id, []).append((r.metres, int(r.x)))
+    for i, near in nearest(places, 3).items():
+        assert [d for d, _ in sorted(found.get(i, []))] == pytest.approx([d for d, *_ in near], abs=0.0011)
