@@ -5,9 +5,11 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duck
 from listing_python import classify, records, split_fields, to_float, to_int
+from quarry.operators import nearest as nearest_module
 from quarry.operators.field_profile import profile_fields
 from quarry.operators.nearest import nearest_points
 from quarry.plans import listings
@@ -110,3 +112,34 @@ def test_nearest_points_anywhere_on_the_globe(spark):
         found.setdefault(r.id, []).append((r.metres, int(r.x)))
     for i, near in nearest(places, 3).items():
         assert [d for d, _ in sorted(found.get(i, []))] == pytest.approx([d for d, *_ in near], abs=0.0011)
+
+
+def test_nearest_points_across_blocks(spark, monkeypatch):
+    """Blocks of a few rows, some without a point, next to a spot with many points."""
+    monkeypatch.setattr(nearest_module, "BLOCK", 8)
+    pick = np.random.default_rng(8)
+    at = [*zip(pick.normal(0, 1, 150), pick.normal(180, 1, 150)), *[(10.0, 10.0)] * 30, *zip(pick.uniform(9.9, 10.1, 60), pick.uniform(9.9, 10.1, 60))]
+    at = [(float(lat), float((lon + 180) % 360 - 180)) for lat, lon in at]
+    places = {i: ("ab"[i % 5 == 0], a, None if i >= 200 and i % 20 else float(i)) for i, a in enumerate(at)}
+    rows = spark.createDataFrame([(i, g, *a, v) for i, (g, a, v) in places.items()], "key long, other string, latitude double, longitude double, x double")
+    found = {}
+    for r in nearest_points(rows, rows.filter("x IS NOT NULL"), "key", "other", ["x"], 4).collect():
+        found.setdefault(r.key, []).append((r.metres, int(r.x)))
+    for i, near in nearest(places, 4).items():
+        assert [d for d, _ in sorted(found.get(i, []))] == pytest.approx([d for d, *_ in near], abs=0.0011)
+
+
+def test_nearest_points_move_little_data(spark):
+    """Places are not copied many times on their way between tasks."""
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(i).getName(): files.apply(i).length() for i in range(files.size())}
+
+    rows = spark.range(20_000).select("id", F.lit("a").alias("g"), (F.rand(1) * 2).alias("latitude"), (F.rand(2) * 2).alias("longitude"))
+    before, broadcast = shuffled(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        assert nearest_points(rows, rows, "id", "g", [], 10).filter("metres >= 0").count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert sum(size for name, size in shuffled().items() if name not in before) < 1000 * 20_000
