@@ -34,6 +34,18 @@ def test_language_stage(spark):
     assert kept == {i for i, *_ in rows} - {201, 202, 203}
 
 
+def test_line_stage_leaves_one_of_a_chain(spark):
+    """Invented lines in which one word after the other changes: each is like its
+    neighbours only."""
+    words = "several visitors praised friendly service during their pleasant weekend beside quiet northern harbour towns".split()
+    tail, rows = ["aaaa"] * 20, []
+    for n in range(160):
+        tail[n % 20] = "bcdefghi"[n // 20] * 4
+        rows.append((n, " ".join(words + tail), None))
+    found = corpus_pipeline.distinct_lines(spark, table(spark, rows), "").filter("text <> ''").collect()
+    assert [r.doc_id for r in found] == [0]
+
+
 def test_line_stage_keeps_every_row(spark):
     line = prose(ENGLISH, 30, 5)
     docs = table(spark, [(1, line + "\nmine", None), (2, "yours\n" + line, None), (3, None, None), (4, "", None), (5, line, None)])
