@@ -209,6 +209,25 @@ def test_benchmark_passages_are_found_with_changed_letters_and_without_spaces(sp
     assert items_in(spark, [signs(70) + t[:20] + signs(4) + t[24:] + signs(70) for t in unspaced], unspaced) == [[i] for i in range(20)]
 
 
+def test_many_passages_are_compared_at_once_as_exactly_as_one_by_one():
+    """Invented strings of few letters, so that chance gives them much in common."""
+    def by_table(item, text):
+        row = [0] * (len(text) + 1)
+        for i, x in enumerate(item, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(text, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return min(row)
+
+    pick = random.Random(12)
+    items = ["".join(pick.choices("abcé漢", k=n)) for n in (1, 2, 63, 64, 65, 128, 150)]
+    pairs = [(item, "".join(pick.choices("abcdé漢", k=n))) for item in items for n in (0, 1, 40, 64, 130, 200)]
+    pairs += [(item, "dd" + item[:30] + "d" + item[31:] + "dd") for item in items]
+    patterns = {item: decontamination.pattern(item) for item in items}
+    found = decontamination.fewest_edits([(patterns[item], text) for item, text in pairs])
+    assert found == [by_table(item, text) for item, text in pairs]
+
+
 def test_languages_are_told_apart(spark, docs):
     # Invented sentences, enough to learn two profiles from.
     known = [(i, "the cat and the dog sat on the mat with their hats", "en") for i in range(5)] + [
