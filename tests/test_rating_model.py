@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from conftest import duck
+from quarry.operators import ridge
 from quarry.operators.regression import TrainingDataError
 from quarry.operators.ridge import fit_ridge, fit_wide_ridge
 from quarry.plans import reviews
@@ -46,6 +47,19 @@ def test_word_weights_match_a_dense_solution(spark, sf001):
     assert max(abs(got[t].weight - w[i]) for t, i in tokens.items()) < 2e-4 < np.abs(w).max()
 
 
+def test_rows_in_several_blocks_match_a_dense_solution(spark, monkeypatch):
+    monkeypatch.setattr(ridge, "BLOCK_ENTRIES", 50)
+    pick = np.random.default_rng(5)
+    x, y = pick.normal(size=(60, 12)) * (pick.random((60, 12)) < 0.4), pick.normal(size=60)
+    entries = spark.createDataFrame([(int(i), f"t{j}", float(x[i, j])) for i, j in zip(*np.nonzero(x))], "row long, term string, value double")
+    labels = spark.createDataFrame([(i, float(v)) for i, v in enumerate(y)], "row long, label double")
+    centred = x - x.mean(axis=0)
+    w = np.linalg.solve(centred.T @ centred + np.eye(12), centred.T @ (y - y.mean()))
+    weights, intercept = fit_wide_ridge(entries, labels)
+    assert {r.term: r.weight for r in weights.collect()} == pytest.approx({f"t{j}": w[j] for j in range(12)}, abs=2e-4)
+    assert intercept == pytest.approx(y.mean() - x.mean(axis=0) @ w, abs=2e-4)
+
+
 def test_no_rows_fail(spark):
     rows = spark.createDataFrame([], "label double, features struct<size: int, entries: array<struct<at: int, value: double>>>")
     with pytest.raises(TrainingDataError):
